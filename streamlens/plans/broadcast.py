@@ -1,0 +1,28 @@
+"""Broadcast only sides whose size has been proven small.
+
+A broadcast side is copied to every task, so its size must not grow with the
+data. ``bounded_rows`` proves a row bound by counting at most ``max_rows + 1``
+rows (the scan stops early), and ``broadcast_if_bounded`` hints the broadcast
+only then; beyond the bound the caller's join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension side is broadcast.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame,
+                         max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(side, broadcast)``: the side with a broadcast hint when its size is proven."""
+    if bounded_rows(df, max_rows):
+        return F.broadcast(df), True
+    return df, False
