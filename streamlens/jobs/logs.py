@@ -17,7 +17,7 @@ _ISO_TS = ("CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{
            "THEN try_strptime(replace(timestamp, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
 
 # DuckDB: raw access-log lines split into their fields, malformed ones flagged.
-_RAW_FIELDS = r"""
+RAW_FIELDS_SQL = r"""
 WITH split AS (
   SELECT value, batch_no,
          string_split(trim(value, ' ' || chr(9) || chr(13) || chr(10)), ' | ') AS f
@@ -187,7 +187,7 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_lines(spark, data_dir).drop("batch_no")
 
 
-PARSE_ACCESS_LOG_SQL = _RAW_FIELDS + """
+PARSE_ACCESS_LOG_SQL = RAW_FIELDS_SQL + """
 SELECT ip, time_text, time, request, method, endpoint, status_code, malformed, raw FROM parsed
 """
 
@@ -197,7 +197,7 @@ def log_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.request_fields(_parsed_lines(spark, data_dir))
 
 
-LOG_REQUEST_FIELDS_SQL = _RAW_FIELDS + """
+LOG_REQUEST_FIELDS_SQL = RAW_FIELDS_SQL + """
 SELECT status_code, method, ip FROM parsed WHERE NOT malformed
 """
 
@@ -207,7 +207,7 @@ def log_filter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.filter_status(_parsed_lines(spark, data_dir), "404")
 
 
-LOG_FILTER_STATUS_SQL = _RAW_FIELDS + """
+LOG_FILTER_STATUS_SQL = RAW_FIELDS_SQL + """
 SELECT ip, time, method, endpoint, status_code FROM parsed
 WHERE NOT malformed AND status_code = '404'
 """
@@ -218,7 +218,7 @@ def log_filter_status_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.filter_status_class(_parsed_lines(spark, data_dir), "2")
 
 
-LOG_FILTER_STATUS_CLASS_SQL = _RAW_FIELDS + """
+LOG_FILTER_STATUS_CLASS_SQL = RAW_FIELDS_SQL + """
 SELECT ip, time, method, endpoint, status_code FROM parsed
 WHERE NOT malformed AND starts_with(status_code, '2')
 """
@@ -229,7 +229,7 @@ def log_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.filter_request(_parsed_lines(spark, data_dir), "POST", "/playbooks")
 
 
-LOG_FILTER_REQUEST_SQL = _RAW_FIELDS + """
+LOG_FILTER_REQUEST_SQL = RAW_FIELDS_SQL + """
 SELECT ip, time, method, endpoint, status_code FROM parsed
 WHERE NOT malformed AND starts_with(request, 'POST') AND contains(request, '/playbooks')
 """
@@ -240,7 +240,7 @@ def log_count_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.count_by_method(_parsed_lines(spark, data_dir))
 
 
-LOG_COUNT_BY_METHOD_SQL = _RAW_FIELDS + """
+LOG_COUNT_BY_METHOD_SQL = RAW_FIELDS_SQL + """
 SELECT method, CAST(count(*) AS BIGINT) AS count FROM parsed WHERE NOT malformed GROUP BY method
 """
 
@@ -250,7 +250,7 @@ def log_count_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.count_by_minute(_parsed_lines(spark, data_dir))
 
 
-LOG_COUNT_BY_MINUTE_SQL = _RAW_FIELDS + """
+LOG_COUNT_BY_MINUTE_SQL = RAW_FIELDS_SQL + """
 SELECT CAST(hour(time) AS INTEGER) AS hour, CAST(minute(time) AS INTEGER) AS minute,
        hour(time) || ':' || minute(time) AS label, CAST(count(*) AS BIGINT) AS count
 FROM parsed WHERE NOT malformed AND time IS NOT NULL
@@ -263,7 +263,7 @@ def log_ips_by_status_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.ips_by_status_method(_parsed_lines(spark, data_dir))
 
 
-LOG_IPS_BY_STATUS_METHOD_SQL = _RAW_FIELDS + """
+LOG_IPS_BY_STATUS_METHOD_SQL = RAW_FIELDS_SQL + """
 SELECT status_code, method, list_sort(list(ip)) AS ips, CAST(count(*) AS BIGINT) AS ip_count
 FROM parsed WHERE NOT malformed GROUP BY status_code, method
 """
@@ -274,13 +274,30 @@ def raw_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.quarantine(_parsed_lines(spark, data_dir))
 
 
-RAW_LOG_QUARANTINE_SQL = _RAW_FIELDS + """
+RAW_LOG_QUARANTINE_SQL = RAW_FIELDS_SQL + """
 SELECT raw, batch_no, CASE WHEN malformed THEN 'fields' ELSE 'time' END AS reason
 FROM parsed WHERE malformed OR time IS NULL
 """
 
 
-RAW_LOG_IP_REPORT_SQL = _RAW_FIELDS + """
-SELECT status_code, method, ip, CAST(count(*) AS BIGINT) AS count
-FROM parsed WHERE NOT malformed GROUP BY status_code, method, ip
-"""
+def raw_log_ip_report_files(spark: SparkSession, text_path: str,
+                            quarantine_path: str) -> tuple[DataFrame, dict]:
+    """End-to-end raw log job over text files.
+
+    Reads the files line by line, writes malformed lines with their raw text
+    (and ``batch_no`` when the files sit in ``batch_no=k`` folders) to
+    ``quarantine_path`` as Parquet, and returns the per ``(status, method, ip)``
+    report with the line totals counted on the same scan.
+    """
+    from pyspark.sql import Observation
+
+    from streamlens.sources.files import read_text_lines
+
+    totals = Observation("raw_log_lines")
+    lines = read_text_lines(spark, text_path)
+    parsed = raw.parse_access_log(lines).observe(
+        totals, F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("malformed"), F.lit(1))).alias("malformed_lines"))
+    keep = [c for c in ("raw", "batch_no") if c in parsed.columns]
+    parsed.where(F.col("malformed")).select(*keep).write.mode("overwrite").parquet(quarantine_path)
+    return raw.ip_report(raw.parse_access_log(read_text_lines(spark, text_path))), totals.get

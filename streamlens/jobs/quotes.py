@@ -69,17 +69,3 @@ def quotes_filter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUOTES_FILTER_VOLUME_SQL = QUOTE_FIELDS_SQL + _VALID + " AND volume > 1000000"
-
-# Per-batch reports: a micro-batch is one arrival file, so these equal grouping
-# by batch_no.
-QUOTES_COUNT_PER_BATCH_SQL = QUOTE_FIELDS_SQL + """
-SELECT batch_no, ticker, CAST(count(*) AS BIGINT) AS count
-FROM parsed WHERE NOT malformed GROUP BY batch_no, ticker
-"""
-
-QUOTES_VOLUME_PER_BATCH_SQL = QUOTE_FIELDS_SQL + """
-SELECT batch_no, date, CAST(sum(volume) AS BIGINT) AS total_volume
-FROM parsed WHERE NOT malformed GROUP BY batch_no, date
-"""
-
-QUOTE_ARCHIVE_SQL = QUOTE_FIELDS_SQL + _VALID

@@ -39,9 +39,3 @@ ORDER BY count DESC, word ASC
 def word_count_files(spark: SparkSession, text_path: str) -> DataFrame:
     """Word count over plain text files (a file, folder or glob), line by line."""
     return words.word_count(read_text_lines(spark, text_path))
-
-
-WORD_COUNT_SQL = """
-SELECT word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word
-"""

@@ -184,3 +184,23 @@ def sort_multi_column(log: DataFrame) -> DataFrame:
     return log.orderBy(F.col("endpoint").asc_nulls_first(),
                        F.col("method").asc_nulls_first(),
                        F.col("latency").asc_nulls_first())
+
+
+def parse_csv_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Comma-separated log text lines to the six typed log columns.
+
+    Fields 1-5 are text (empty becomes NULL) and field 6 an integer latency.
+    ``malformed`` is true, and all six columns NULL, when a line does not have
+    exactly six fields or field 6 is non-empty and not an integer.
+    """
+    from streamlens.functions.parsing import INTEGER_REGEX
+    from streamlens.schemas import ACCESS_LOG_FIELDS
+
+    parts = F.split(F.col(value_col), ",", -1)
+    latency_text = F.get(parts, 5)
+    latency = F.when(latency_text.rlike(INTEGER_REGEX), latency_text.try_cast("int"))
+    bad = (F.size(parts) != 6) | ((latency_text != F.lit("")) & latency.isNull())
+    bad = F.coalesce(bad, F.lit(True))
+    text = [F.when(~bad, F.nullif(F.get(parts, i), F.lit(""))).alias(name)
+            for i, name in enumerate(ACCESS_LOG_FIELDS[:5])]
+    return lines.select(*text, F.when(~bad, latency).alias("latency"), bad.alias("malformed"))

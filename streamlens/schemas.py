@@ -58,3 +58,16 @@ BATCH_NO = T.StructField("batch_no", T.IntegerType())
 def with_batch_no(schema: T.StructType) -> T.StructType:
     """Schema extended by the ``batch_no`` folder column of arrival files."""
     return T.StructType(list(schema.fields) + [BATCH_NO])
+
+
+# Typed quotes as archived to JSON.
+QUOTE = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("adj_close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+])

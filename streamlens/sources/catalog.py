@@ -57,3 +57,16 @@ def cached(spark: SparkSession, *tables: str) -> Iterator[None]:
     finally:
         for t in done:
             uncache_table(spark, t)
+
+
+def read_through_cache(spark: SparkSession, table: str) -> DataFrame:
+    """Cache ``table`` eagerly, read it from the cache, then release the cache.
+
+    The rows read are checkpointed to the shared checkpoint folder before the
+    cache is released, so the returned DataFrame does not depend on it.
+    """
+    from streamlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    with cached(spark, table):
+        return spark.table(table).checkpoint(eager=True)
