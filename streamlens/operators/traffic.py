@@ -64,10 +64,9 @@ def top_domain_per_window(totals: DataFrame) -> DataFrame:
     The maximum per window is a grouped aggregate joined back on
     ``(start, total)``, so no window's rows are ever sorted in one task.
     """
-    best = totals.groupBy("start").agg(F.max("total_count").alias("best"))
-    return (totals.join(best, (totals["start"] == best["start"])
-                        & (totals["total_count"] == best["best"]))
-            .select(totals["start"], totals["end"], totals["domain"], totals["total_count"]))
+    best = totals.groupBy("start").agg(F.max("total_count").alias("total_count"))
+    return (totals.join(best, ["start", "total_count"], "inner")
+            .select("start", "end", "domain", "total_count"))
 
 
 def duplicate_report(feed: DataFrame, value_col: str = "value") -> DataFrame:

@@ -23,6 +23,11 @@ from streamlens.streaming import sinks
 from streamlens.streaming.runner import start_stream
 
 
+# Session setting that, when false, judges late records against the watermark of
+# their own micro-batch (allowing a single stateful operator per query).
+LATE_BY_CURRENT_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def traffic_records(feed: DataFrame) -> DataFrame:
     """Valid traffic records (integer count, valid time) from a JSON text stream."""
     return tr.valid_records(tr.parse_traffic(feed))
@@ -73,6 +78,13 @@ def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Event-time window totals of ``count`` in any output mode.
 
+    With a ``watermark``, a record is late when its window ends at or before the
+    watermark of its own micro-batch (the latest event time of earlier batches
+    less the delay). Spark's default, made for chains of stateful operators,
+    compares with the previous batch's watermark instead, which lets late
+    records through when files arrive back to back; this single-aggregate job
+    selects the per-batch rule.
+
     * ``complete``: the whole result is written at every trigger (optionally
       sorted by window start, and optionally post-processed by ``transform``,
       such as a ranking that Spark cannot apply to a stream directly).
@@ -80,17 +92,20 @@ def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
     * ``append``: each window once, when the watermark closes it; written
       through the Parquet file sink.
     """
+    conf = None
     if watermark:
         records = records.withWatermark("time", watermark)
+        conf = {LATE_BY_CURRENT_WATERMARK: "false"}
     totals = tr.window_totals(records, duration, slide, keys)
     if output_mode == "append":
         return start_stream(totals, checkpoint=checkpoint, output_mode="append", sink="parquet",
-                            path=out_root, trigger=trigger, state_partitions=state_partitions)
+                            path=out_root, trigger=trigger, state_partitions=state_partitions,
+                            conf=conf)
     if sort_by_start:
         totals = totals.orderBy("start", *keys)
     writer = sinks.per_batch_writer(out_root, transform)
     return start_stream(totals, checkpoint=checkpoint, output_mode=output_mode, sink=writer,
-                        trigger=trigger, state_partitions=state_partitions)
+                        trigger=trigger, state_partitions=state_partitions, conf=conf)
 
 
 def processing_time_chars(lines: DataFrame, out_root: str, checkpoint: str,

@@ -24,13 +24,15 @@ def start_stream(df: DataFrame, *, checkpoint: str, sink: str | BatchFunction =
                  path: str | None = None, output_mode: str = "append",
                  trigger: dict | None = None, query_name: str | None = None,
                  state_partitions: int | None = None,
-                 options: dict[str, str] | None = None) -> StreamingQuery:
+                 options: dict[str, str] | None = None,
+                 conf: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``df`` writing to a sink.
 
     ``sink`` is a file format (``parquet``, ``json``, ...), ``console``,
     ``noop``, or a function ``f(batch_df, batch_id)`` run for each
     micro-batch. ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"availableNow": True}`` or ``{"processingTime": "2 seconds"}``.
+    ``conf`` holds session settings that apply to this query only.
     """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -48,13 +50,20 @@ def start_stream(df: DataFrame, *, checkpoint: str, sink: str | BatchFunction =
                 raise ValueError(f"a {sink} sink needs a path")
             writer = writer.option("path", path)
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = dict(conf or {})
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def await_completion(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
