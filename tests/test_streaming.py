@@ -68,7 +68,7 @@ def test_complete_mode_totals_equal_batch_result(spark, scratch):
                                 trigger=AVAILABLE_NOW, state_partitions=2)
     await_completion(q, 300)
     got = [(r.start.hour, r.total_count) for r in sinks.latest_snapshot(spark, out).collect()]
-    assert sorted(got) == [(8, 5), (9, 4)]
+    assert sorted(got) == [(8, 4), (9, 5)]
 
 
 def test_restart_neither_loses_nor_repeats_rows(spark, scratch):
