@@ -301,3 +301,23 @@ def raw_log_ip_report_files(spark: SparkSession, text_path: str,
     keep = [c for c in ("raw", "batch_no") if c in parsed.columns]
     parsed.where(F.col("malformed")).select(*keep).write.mode("overwrite").parquet(quarantine_path)
     return raw.ip_report(raw.parse_access_log(read_text_lines(spark, text_path))), totals.get
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client sessions with a 30-minute inactivity gap over the structured log."""
+    return rl.client_sessions(table(spark, data_dir, "request_log"), 1800)
+
+
+CLIENT_SESSIONS_SQL = f"""
+WITH t AS (SELECT ip, epoch({_ISO_TS})::BIGINT AS s FROM request_log),
+v AS (SELECT ip, s FROM t WHERE s IS NOT NULL AND ip IS NOT NULL),
+f AS (
+  SELECT ip, s, CASE WHEN lag(s) OVER w IS NULL OR s - lag(s) OVER w >= 1800 THEN 1 ELSE 0 END AS opens
+  FROM v WINDOW w AS (PARTITION BY ip ORDER BY s)
+),
+g AS (SELECT ip, s, sum(opens) OVER (PARTITION BY ip ORDER BY s ROWS UNBOUNDED PRECEDING) AS session FROM f)
+SELECT ip, make_timestamp(min(s) * 1000000) AS session_start,
+       make_timestamp((max(s) + 1800) * 1000000) AS session_end,
+       CAST(count(*) AS BIGINT) AS requests, CAST(max(s) - min(s) AS BIGINT) AS active_seconds
+FROM g GROUP BY ip, session
+"""

@@ -69,3 +69,19 @@ def quotes_filter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUOTES_FILTER_VOLUME_SQL = QUOTE_FIELDS_SQL + _VALID + " AND volume > 1000000"
+
+
+def quote_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close daily return per ticker from the valid quotes."""
+    return q.daily_returns(q.valid_quotes(q.parse_quotes(table(spark, data_dir, "quote_lines"))))
+
+
+QUOTE_DAILY_RETURNS_SQL = QUOTE_FIELDS_SQL + """
+, days AS (
+  SELECT ticker, date, arg_max(close, batch_no) AS close FROM parsed WHERE NOT malformed
+  GROUP BY ticker, date
+)
+SELECT ticker, date, close, lag(close) OVER w AS prev_close,
+       close / lag(close) OVER w - 1.0 AS daily_return
+FROM days WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""

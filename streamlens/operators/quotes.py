@@ -65,3 +65,19 @@ def volume_per_date(quotes: DataFrame, keys: tuple[str, ...] = ("batch_no",)) ->
     """Total traded volume per date (and the given batch keys)."""
     return (quotes.groupBy(*keys, "date")
             .agg(F.sum("volume").cast("bigint").alias("total_volume")))
+
+
+def daily_returns(quotes: DataFrame) -> DataFrame:
+    """Close-to-close return of each ticker's trading days.
+
+    A day delivered more than once takes the close of its latest delivery. The
+    per-ticker ordering runs over one row per trading day.
+    """
+    from pyspark.sql import Window
+
+    days = (quotes.groupBy("ticker", "date")
+            .agg(F.max_by("close", "batch_no").alias("close")))
+    w = Window.partitionBy("ticker").orderBy("date")
+    prev = F.lag("close").over(w)
+    return days.select("ticker", "date", "close", prev.alias("prev_close"),
+                       (F.col("close") / prev - F.lit(1.0)).alias("daily_return"))

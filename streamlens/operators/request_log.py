@@ -8,7 +8,7 @@ are text; a time is valid when it reads ``yyyy-MM-dd HH:mm:ss`` with a space or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.parsing import (
@@ -204,3 +204,35 @@ def parse_csv_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     text = [F.when(~bad, F.nullif(F.get(parts, i), F.lit(""))).alias(name)
             for i, name in enumerate(ACCESS_LOG_FIELDS[:5])]
     return lines.select(*text, F.when(~bad, latency).alias("latency"), bad.alias("malformed"))
+
+
+def client_sessions(log: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Sessions per client IP: requests separated by less than ``gap_s`` seconds.
+
+    Rows are first reduced to ``(ip, minute)`` buckets with their first and last
+    request second (combined map-side), so a hot client costs one row per active
+    minute. Requests inside a minute are less than a gap apart, so sessions can
+    only break between buckets: a bucket opens a session when its first request
+    comes ``gap_s`` or more after the previous bucket's last one. The per-client
+    ordering then runs over buckets, whose number is bounded by the time span,
+    not by the request volume. ``session_end`` is the last request plus the gap.
+    """
+    secs = F.unix_seconds("_ts")
+    buckets = (_timed(log).where(F.col("ip").isNotNull())
+               .groupBy("ip", F.floor(secs / 60).alias("minute"))
+               .agg(F.min(secs).alias("first_s"), F.max(secs).alias("last_s"),
+                    F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("ip").orderBy("minute")
+    opened = buckets.withColumn(
+        "opens", F.when(F.lag("last_s").over(w).isNull()
+                        | (F.col("first_s") - F.lag("last_s").over(w) >= gap_s), 1).otherwise(0))
+    numbered = opened.withColumn(
+        "session", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("ip", "session")
+            .agg(F.min("first_s").alias("start_s"), F.max("last_s").alias("last_s"),
+                 F.sum("n").alias("requests"))
+            .select("ip",
+                    F.timestamp_seconds("start_s").alias("session_start"),
+                    F.timestamp_seconds(F.col("last_s") + gap_s).alias("session_end"),
+                    F.col("requests").cast("bigint").alias("requests"),
+                    (F.col("last_s") - F.col("start_s")).cast("bigint").alias("active_seconds")))

@@ -99,3 +99,24 @@ def test_approx_percentiles_rank_bound(spark):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_client_sessions_break_on_gap_and_span_minutes(spark):
+    rows = [
+        ("9.9.9.9", "2026-03-02 00:00:10", "GET", "/", "200", 1, 0),
+        ("9.9.9.9", "2026-03-02 00:00:50", "GET", "/", "200", 1, 0),
+        ("9.9.9.9", "2026-03-02 00:29:49", "GET", "/", "200", 1, 0),
+        ("9.9.9.9", "2026-03-02 00:59:49", "GET", "/", "200", 1, 0),
+        ("9.9.9.9", "2026-03-02 01:29:48", "GET", "/", "200", 1, 1),
+        ("8.8.8.8", "2026-03-02 00:00:00", "GET", "/", "200", 1, 1),
+        ("8.8.8.8", "bad", "GET", "/", "200", 1, 1),
+        (None, "2026-03-02 00:00:00", "GET", "/", "200", 1, 1),
+    ]
+    got = sorted((r.ip, r.session_start.strftime("%H:%M:%S"), r.session_end.strftime("%H:%M:%S"),
+                  r.requests, r.active_seconds)
+                 for r in rl.client_sessions(spark.createDataFrame(rows, SCHEMA), 1800).collect())
+    assert got == [
+        ("8.8.8.8", "00:00:00", "00:30:00", 1, 0),
+        ("9.9.9.9", "00:00:10", "00:59:49", 3, 1779),
+        ("9.9.9.9", "00:59:49", "01:59:48", 2, 1799),
+    ]
