@@ -129,12 +129,18 @@ def ips_by_minute_sql(log: DataFrame, view_name: str = "access_log") -> DataFram
 
 
 def requests_per_minute(log: DataFrame) -> DataFrame:
-    """Requests and distinct clients per calendar minute, in time order."""
-    return (_timed(log)
-            .select(truncate_to_minute("_ts").alias("minute_start"), "ip")
-            .groupBy("minute_start")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.countDistinct("ip").alias("distinct_ips"))
+    """Requests and distinct clients per calendar minute, in time order.
+
+    Counted in two grouped steps, ``(minute, ip)`` then minute, so distinct IPs
+    come from one shuffle of pre-combined pairs instead of an expanded copy of
+    every row.
+    """
+    per_ip = (_timed(log)
+              .select(truncate_to_minute("_ts").alias("minute_start"), "ip")
+              .groupBy("minute_start", "ip").agg(F.count(F.lit(1)).alias("n")))
+    return (per_ip.groupBy("minute_start")
+            .agg(F.sum("n").cast("bigint").alias("requests"),
+                 F.count("ip").alias("distinct_ips"))
             .orderBy("minute_start"))
 
 

@@ -161,3 +161,58 @@ def test_processing_time_windows_are_five_seconds(spark, scratch):
         (F.unix_seconds("end") - F.unix_seconds("start")).alias("w"), "charCount").collect()
     assert {r.w for r in rows} == {5}
     assert sum(r.charCount for r in rows) == 5
+
+
+def _interrupted(start, stop_after: int):
+    """Run a job for ``stop_after`` micro-batches, stop it, then resume to the end."""
+    first = start({"processingTime": "0 seconds"})
+    stop_after_batches(first, stop_after, 120)
+    await_completion(start(AVAILABLE_NOW), 300)
+
+
+def test_watermark_window_resumes_without_loss(spark, scratch):
+    path = _traffic_dir(spark, scratch)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(trigger):
+        return sj.window_totals_stream(_records(spark, path), out, ck, "5 minutes",
+                                       watermark="10 minutes", output_mode="update",
+                                       trigger=trigger, state_partitions=2)
+
+    _interrupted(start, 4)
+    got = {r.start.strftime("%H:%M"): r.total_count
+           for r in sinks.last_updates(spark, out, ["start"]).collect()}
+    assert got == {"09:05": 2, "08:55": 2, "09:15": 1, "09:10": 1}
+
+
+def test_stream_stream_join_resumes_without_loss_or_repeats(spark, scratch):
+    authors = [(i, f"a{i}", i % 7, i % 4) for i in range(40)]
+    books = [(b, f"b{b}", 2000 + b, (b + 2) % 4) for b in range(7)]
+    a_path = arrivals(spark, authors, "id long, name string, book_id long, batch_no int",
+                      os.path.join(scratch, "a"))
+    b_path = arrivals(spark, books, "id long, name string, year long, batch_no int",
+                      os.path.join(scratch, "b"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(trigger):
+        a = src.json_dir_stream(spark, a_path, schemas.with_batch_no(schemas.AUTHOR), 1)
+        b = src.json_dir_stream(spark, b_path, schemas.with_batch_no(schemas.BOOK), 1)
+        return sj.stream_stream_join(a, b, out, ck, trigger, 2)
+
+    _interrupted(start, 2)
+    got = sorted((r.author_id, r.book_id) for r in spark.read.parquet(out).collect())
+    assert got == sorted((i, i % 7) for i in range(40))
+
+
+def test_archive_resumes_without_duplicates(spark, scratch):
+    lines = [(f"T{k},2026.1.{k + 1},1,2,1,2,2,{k}", k) for k in range(6)] * 2
+    path = arrivals(spark, lines, "value string, batch_no int", os.path.join(scratch, "in"), "text")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(trigger):
+        stream = src.text_dir_stream(spark, path, max_files_per_trigger=1)
+        return sj.archive_quotes_stream(stream, out, ck, None, trigger)
+
+    _interrupted(start, 3)
+    got = sorted((r.ticker, r.batch_no) for r in sj.read_archive(spark, out).collect())
+    assert got == sorted((f"T{k}", k) for k in range(6) for _ in range(2))
