@@ -159,13 +159,12 @@ class LatenessMonitor:
     def _recover(self, batch_id: int) -> None:
         """Latest event time of the batches before ``batch_id`` that were written."""
         schema = T.StructType(list(LATENESS.fields) + [T.StructField(sinks.BATCH_ID, T.LongType())])
-        try:
+        self.max_epoch = None
+        if sinks.path_exists(self.spark, self.out_root):
             prior = sinks.read_batches(self.spark, self.out_root, schema=schema)
             row = (prior.where(F.col(sinks.BATCH_ID) < batch_id)
                    .agg(F.max("max_epoch").alias("m")).first())
             self.max_epoch = row["m"] if row else None
-        except Exception:
-            self.max_epoch = None
         self.recovered = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

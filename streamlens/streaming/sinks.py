@@ -52,6 +52,13 @@ def snapshot_writer(root: str, transform: Callable[[DataFrame], DataFrame] | Non
     return per_batch_writer(root, transform, fmt, skip_empty=False)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
                  schema=None) -> DataFrame:
     """Everything written under ``root``, with ``batch_id`` from the folder names."""
