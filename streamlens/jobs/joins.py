@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamlens.jobs import table
 from streamlens.operators import joins as j
-from streamlens.session import checkpoint_root
+from streamlens.session import checkpoint_root, scratch_path
 from streamlens.sources import catalog
 from streamlens.sources.files import inline_table
 
@@ -148,14 +148,17 @@ def join_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8,
                   database: str = "streamlens") -> DataFrame:
     """Orders joined to accounts from tables stored in matching uid buckets.
 
-    Both tables are written as bucketed Parquet catalog tables, cached, and
-    joined with no exchange; the result is checkpointed into the shared
-    checkpoint folder so the caches can be released before it is returned.
+    Both tables are written as bucketed Parquet catalog tables (their files in a
+    fresh folder under the shared checkpoint folder), cached, and joined with no
+    exchange; the result is checkpointed there too, so the caches can be
+    released before it is returned.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.quote_name(database)}")
     orders_t, users_t = f"{database}.purchases_by_uid", f"{database}.accounts_by_uid"
-    catalog.write_bucketed_table(table(spark, data_dir, "purchases"), orders_t, "uid", buckets)
-    catalog.write_bucketed_table(table(spark, data_dir, "accounts"), users_t, "uid", buckets)
+    catalog.write_bucketed_table(table(spark, data_dir, "purchases"), orders_t, "uid", buckets,
+                                 scratch_path(spark, "purchases_by_uid"))
+    catalog.write_bucketed_table(table(spark, data_dir, "accounts"), users_t, "uid", buckets,
+                                 scratch_path(spark, "accounts_by_uid"))
     checkpoint_root(spark)
     with catalog.cached(spark, orders_t, users_t):
         joined = j.sort_merge_join(catalog.read_table(spark, orders_t),
@@ -165,12 +168,18 @@ def join_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8,
 
 
 def sink_bucketed(spark: SparkSession, data_dir: str, table_name: str = "streamlens.accounts_bucketed",
-                  buckets: int = 8) -> DataFrame:
-    """Overwrite a catalog table of accounts in 8 uid buckets and read it back."""
+                  buckets: int = 8, location: str | None = None) -> DataFrame:
+    """Overwrite a catalog table of accounts in 8 uid buckets and read it back.
+
+    The files go to ``location``, by default a fresh folder under the shared
+    checkpoint folder, so a rerun replaces the table even where the catalog
+    does not outlive the session but the files of an earlier run remain.
+    """
     database = table_name.split(".")[0] if "." in table_name else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.quote_name(database)}")
-    catalog.write_bucketed_table(table(spark, data_dir, "accounts"), table_name, "uid", buckets)
+    catalog.write_bucketed_table(table(spark, data_dir, "accounts"), table_name, "uid", buckets,
+                                 location or scratch_path(spark, "accounts_bucketed"))
     return catalog.read_table(spark, table_name)
 
 

@@ -8,21 +8,29 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 8) -> None:
+def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 8,
+                         location: str | None = None) -> None:
     """Overwrite ``table`` as Parquet in ``buckets`` hash buckets on ``key``, sorted by it.
 
     Rows are first hash-partitioned into exactly ``buckets`` partitions with the
     same hash the bucket spec uses, so every write task writes one bucket file
-    instead of one small file per bucket.
+    instead of one small file per bucket. Choose ``buckets`` so that a bucket
+    holds about a gigabyte. ``location`` stores the table's files at that path
+    (an external table) instead of the warehouse.
     """
-    (df.repartition(buckets, key)
-     .write.format("parquet").bucketBy(buckets, key).sortBy(key)
-     .mode("overwrite").saveAsTable(table))
-
-
-def save_table(df: DataFrame, table: str) -> None:
-    """Overwrite ``table`` as a plain Parquet catalog table."""
-    df.write.format("parquet").mode("overwrite").saveAsTable(table)
+    writer = (df.repartition(buckets, key)
+              .write.format("parquet").bucketBy(buckets, key).sortBy(key).mode("overwrite"))
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
+
+
+def save_table(df: DataFrame, table: str, location: str | None = None) -> None:
+    """Overwrite ``table`` as a plain Parquet catalog table (optionally at ``location``)."""
+    writer = df.write.format("parquet").mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
