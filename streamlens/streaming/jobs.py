@@ -20,7 +20,7 @@ from streamlens.operators import request_log as rl
 from streamlens.operators import traffic as tr
 from streamlens.operators import words
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import start_stream
+from streamlens.streaming.runner import ROCKSDB_STATE, start_stream
 
 
 # Session setting that, when false, judges late records against the watermark of
@@ -67,7 +67,7 @@ def latency_stats_stream(log: DataFrame, out_root: str, checkpoint: str,
     stats = rl.latency_stats(rl.filter_status_endpoint(log, status, endpoint))
     return start_stream(stats, checkpoint=checkpoint, output_mode="update",
                         sink=sinks.per_batch_writer(out_root), trigger=trigger,
-                        state_partitions=state_partitions)
+                        state_partitions=state_partitions, conf=ROCKSDB_STATE)
 
 
 def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
@@ -92,10 +92,10 @@ def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
     * ``append``: each window once, when the watermark closes it; written
       through the Parquet file sink.
     """
-    conf = None
+    conf = dict(ROCKSDB_STATE)
     if watermark:
         records = records.withWatermark("time", watermark)
-        conf = {LATE_BY_CURRENT_WATERMARK: "false"}
+        conf[LATE_BY_CURRENT_WATERMARK] = "false"
     totals = tr.window_totals(records, duration, slide, keys)
     if output_mode == "append":
         return start_stream(totals, checkpoint=checkpoint, output_mode="append", sink="parquet",
@@ -123,7 +123,7 @@ def processing_time_chars(lines: DataFrame, out_root: str, checkpoint: str,
              .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "charCount"))
     return start_stream(chars, checkpoint=checkpoint, output_mode="complete",
                         sink=sinks.per_batch_writer(out_root), trigger=trigger,
-                        state_partitions=state_partitions)
+                        state_partitions=state_partitions, conf=ROCKSDB_STATE)
 
 
 # ------------------------------------------------------------------ lateness
@@ -299,7 +299,7 @@ def stream_stream_join(authors: DataFrame, books: DataFrame, out: str, checkpoin
         F.col("b.year").alias("year"), F.col("a.batch_no").alias("author_batch"),
         F.col("b.batch_no").alias("book_batch"))
     return start_stream(joined, checkpoint=checkpoint, sink="parquet", path=out, trigger=trigger,
-                        state_partitions=state_partitions)
+                        state_partitions=state_partitions, conf=ROCKSDB_STATE)
 
 
 __all__ = [

@@ -19,6 +19,15 @@ BatchFunction = Callable[[DataFrame, int], None]
 
 FILE_SINKS = ("parquet", "json", "csv", "orc", "text")
 
+# State kept in RocksDB on local disk with changelog checkpoints: state larger
+# than executor memory stays usable, and each commit uploads only the changes.
+# The provider is fixed in a query's checkpoint at its first start.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(df: DataFrame, *, checkpoint: str, sink: str | BatchFunction = "parquet",
                  path: str | None = None, output_mode: str = "append",
