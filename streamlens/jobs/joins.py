@@ -242,3 +242,14 @@ def scan_inline(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def join_salted(spark: SparkSession, data_dir: str, salts: int = 32) -> DataFrame:
+    """Orders joined to accounts with each hot buyer spread over ``salts`` tasks."""
+    purchases = table(spark, data_dir, "purchases")
+    accounts = table(spark, data_dir, "accounts")
+    return j.salted_join(purchases, accounts, "uid", "transaction_id", salts,
+                         small_columns=ACCOUNT_EXTRA)
+
+
+JOIN_SALTED_SQL = JOIN_SORT_MERGE_SQL

@@ -3,12 +3,12 @@
 Keys are SQL keys: NULL never matches. Outer joins peel NULL-key rows off
 before the shuffle, because Spark hashes every NULL key to the same reducer;
 those rows can never match, so they are unioned back unchanged. Columns whose
-names collide are prefixed by side.
+names collide are renamed by side (``author_name``, ``book_name``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.plans.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_bounded
@@ -35,8 +35,8 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFra
     if how == "inner":
         return left.join(right, key, "inner")
     out_cols = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
-    lk, rk = F.col(key).isNotNull(), F.col(key).isNotNull()
-    joined = left.where(lk).join(right.where(rk), key, how)
+    present = F.col(key).isNotNull()
+    joined = left.where(present).join(right.where(present), key, how)
     parts = [joined]
     if how in ("left", "full"):
         parts.append(_null_padded(left.where(F.col(key).isNull()), right, key))
@@ -102,6 +102,38 @@ def sort_merge_join(left: DataFrame, right: DataFrame, key: str,
             .select(*left.columns, *keep))
 
 
-def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> list[Column]:
-    """Columns of ``df`` renamed ``prefix_name`` except those in ``keep``."""
-    return [F.col(c) if c in keep else F.col(c).alias(f"{prefix}_{c}") for c in df.columns]
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``min_share`` of ``df``'s rows.
+
+    At most ``1 / min_share`` keys can qualify, so the result is small by
+    construction and safe to broadcast. Counting combines map-side.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > F.lit(total * min_share)).select(key))
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: str, salts: int = 32,
+                min_share: float = 0.001,
+                small_columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Inner join that spreads each hot key of ``big`` over ``salts`` tasks.
+
+    Rows of a hot key (see :func:`hot_keys`) get a salt from a hash of their
+    ``salt_by`` column (deterministic, so a recomputed task sends every row to
+    the same place); the matching ``small`` rows are copied once per salt. Other
+    keys get salt 0 and are not copied. The join runs on ``(key, salt)``, so no
+    single task receives all rows of a hot key. Output: ``big``'s columns, then
+    ``small``'s other columns.
+    """
+    keep = [c for c in (small_columns or small.columns) if c != key]
+    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
+    salted_big = (big.join(hot, key, "left")
+                  .withColumn("_salt", F.when(F.col("_hot"),
+                                              F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = (small.select(key, *keep).join(hot, key, "left")
+                    .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return (salted_big.join(salted_small, [key, "_salt"], "inner")
+            .select(*big.columns, *keep))

@@ -5,14 +5,13 @@ from streamlens.plans.broadcast import (
     bounded_rows,
     broadcast_if_bounded,
 )
-from streamlens.plans.inspect import count_nodes, executed_plan, physical_plan, uses
+from streamlens.plans.inspect import count_nodes, physical_plan, uses
 
 __all__ = [
     "DEFAULT_MAX_BROADCAST_ROWS",
     "bounded_rows",
     "broadcast_if_bounded",
     "count_nodes",
-    "executed_plan",
     "physical_plan",
     "uses",
 ]

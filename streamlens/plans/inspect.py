@@ -21,12 +21,6 @@ def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     return buf.getvalue()
 
 
-def executed_plan(df: DataFrame) -> str:
-    """The final plan after adaptive re-planning; runs the query once."""
-    df.collect()
-    return physical_plan(df, "formatted")
-
-
 def count_nodes(plan: str, name: str) -> int:
     """Occurrences of an operator name in the node list of a formatted plan."""
     return sum(1 for line in plan.splitlines()

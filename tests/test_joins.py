@@ -69,3 +69,17 @@ def test_authors_with_books_prefixes_names(spark):
     out = j.authors_with_books(authors, books)
     assert out.columns == ["author_id", "author_name", "book_id", "book_name", "year"]
     assert sorted(r.author_id for r in out.collect()) == [1, 2]
+
+
+def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
+    # Made-up orders: key 1 holds half of all rows.
+    big = spark.range(2000).selectExpr("id AS tid", "CASE WHEN id % 2 = 0 THEN 1 ELSE id % 50 END AS uid")
+    small = spark.range(40).selectExpr("id AS uid", "concat('u', id) AS login")
+    hot = [r.uid for r in j.hot_keys(big, "uid", 0.1).collect()]
+    assert hot == [1]
+    salted = j.salted_join(big, small, "uid", "tid", salts=8, min_share=0.1)
+    plain = big.join(small, "uid").select("tid", "uid", "login")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    spread = (big.where("uid = 1").selectExpr("pmod(xxhash64(tid), 8) AS s")
+              .groupBy("s").count().collect())
+    assert len(spread) == 8
