@@ -199,8 +199,13 @@ SELECT transaction_id AS order_id, uid AS user_id, ship_state AS state, sku AS i
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders sorted globally by buyer id, NULL first."""
-    return table(spark, data_dir, "purchases").orderBy(F.col("uid").asc_nulls_first())
+    """Orders sorted globally by buyer id, NULL first.
+
+    Orders of one buyer may come in any order; sorting them by order id as well
+    lets the range partitioner split a buyer with a large share of all orders.
+    """
+    return (table(spark, data_dir, "purchases")
+            .orderBy(F.col("uid").asc_nulls_first(), F.col("transaction_id")))
 
 
 SORT_BY_KEY_SQL = "SELECT * FROM purchases ORDER BY uid ASC NULLS FIRST"

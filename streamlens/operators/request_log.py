@@ -186,10 +186,16 @@ def approx_latency_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def sort_multi_column(log: DataFrame) -> DataFrame:
-    """Rows sorted by endpoint, method, latency, NULLs first in each."""
+    """Rows sorted by endpoint, method, latency, NULLs first in each.
+
+    Rows equal on all three keys may come in any order, so a hash of the whole
+    row breaks ties: the range partitioner can then split a very common key
+    combination over several tasks instead of sorting it in one.
+    """
     return log.orderBy(F.col("endpoint").asc_nulls_first(),
                        F.col("method").asc_nulls_first(),
-                       F.col("latency").asc_nulls_first())
+                       F.col("latency").asc_nulls_first(),
+                       F.xxhash64(*log.columns))
 
 
 def parse_csv_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
