@@ -216,3 +216,32 @@ def test_archive_resumes_without_duplicates(spark, scratch):
     _interrupted(start, 3)
     got = sorted((r.ticker, r.batch_no) for r in sj.read_archive(spark, out).collect())
     assert got == sorted((f"T{k}", k) for k in range(6) for _ in range(2))
+
+
+def test_spark_refuses_outer_join_keeping_static_side(spark, scratch):
+    books = [(10, "b10", 2000, 0)]
+    path = arrivals(spark, books, "id long, name string, year long, batch_no int",
+                    os.path.join(scratch, "b"))
+    stream = src.json_dir_stream(spark, path, schemas.with_batch_no(schemas.BOOK), 1)
+    authors = spark.createDataFrame([(1, "a1", 10)], "id long, name string, book_id long")
+    joined = authors.join(stream, authors["book_id"] == stream["id"], "left")
+    try:
+        q = joined.writeStream.format("noop").option(
+            "checkpointLocation", os.path.join(scratch, "ck")).start()
+    except Exception as err:
+        assert "outer" in str(err).lower() or "not supported" in str(err).lower()
+    else:
+        q.stop()
+        raise AssertionError("Spark accepted a static-side outer join on a stream")
+
+
+def test_lateness_monitor_resumes_with_same_counts(spark, scratch):
+    path = _traffic_dir(spark, scratch)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(trigger):
+        return sj.lateness_stream(_records(spark, path), out, ck, trigger=trigger)
+
+    _interrupted(start, 4)
+    rows = sorted((r.batch_no, r.dropped_rows) for r in sinks.read_batches(spark, out).collect())
+    assert [d for _, d in rows] == [0, 0, 1, 1, 0, 0, 0, 0, 1]
