@@ -305,6 +305,25 @@ def stream_stream_join(authors: DataFrame, books: DataFrame, out: str, checkpoin
 __all__ = [
     "LatenessMonitor", "QuoteArchiver", "archive_quotes_stream", "books_with_authors", "forward",
     "latency_stats_stream", "lateness_stream", "processing_time_chars", "quote_reports_stream",
-    "read_archive", "stream_static_join", "stream_stream_join", "tokenize_stream",
+    "dedup_stream", "read_archive", "stream_static_join", "stream_stream_join", "tokenize_stream",
     "traffic_records", "window_totals_stream",
 ]
+
+
+def dedup_stream(records: DataFrame, out: str, checkpoint: str, key: str = "id",
+                 delay: str = "12 hours", trigger: dict | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Append each record once per ``key`` while copies arrive within ``delay``.
+
+    A key is remembered until the watermark passes its first event time plus
+    the delay, so state stays bounded; a copy arriving later than that, or a
+    record behind its micro-batch's watermark, is not passed on. Records
+    without a key are passed on unchanged.
+    """
+    conf = dict(ROCKSDB_STATE)
+    conf[LATE_BY_CURRENT_WATERMARK] = "false"
+    keyed = (records.where(F.col(key).isNotNull()).withWatermark("time", delay)
+             .dropDuplicatesWithinWatermark([key]))
+    unkeyed = records.where(F.col(key).isNull())
+    return start_stream(keyed.unionByName(unkeyed), checkpoint=checkpoint, sink="parquet",
+                        path=out, trigger=trigger, state_partitions=state_partitions, conf=conf)

@@ -245,3 +245,40 @@ def test_lateness_monitor_resumes_with_same_counts(spark, scratch):
     _interrupted(start, 4)
     rows = sorted((r.batch_no, r.dropped_rows) for r in sinks.read_batches(spark, out).collect())
     assert [d for _, d in rows] == [0, 0, 1, 1, 0, 0, 0, 0, 1]
+
+
+def _brute_force_dedup(rows, delay_s):
+    """Expected output of a within-watermark de-duplication, batch by batch."""
+    kept, first_seen, max_time = [], {}, None
+    for k in sorted({r[4] for r in rows}):
+        wm = None if max_time is None else max_time - delay_s
+        batch = [r for r in rows if r[4] == k]
+        for rid, _, _, t, _ in batch:
+            if wm is not None and t <= wm:
+                continue
+            alive = rid in first_seen and (wm is None or first_seen[rid] + delay_s > wm)
+            if alive:
+                continue
+            first_seen[rid] = t
+            kept.append((rid, t))
+        batch_max = max(r[3] for r in batch)
+        max_time = batch_max if max_time is None else max(max_time, batch_max)
+    return sorted(kept)
+
+
+def test_dedup_stream_matches_brute_force(spark, scratch):
+    base = 1772409600
+    # Made-up deliveries: copies in later files, a copy after its key expired, a late record.
+    plan = [("a", 0, 0), ("b", 600, 0), ("a", 0, 1), ("c", 7200, 1), ("b", 600, 2),
+            ("d", 9000, 2), ("e", 20000, 3), ("a", 0, 4), ("f", 30000, 4)]
+    rows = [(rid, "d.example", 1, base + t, k) for rid, t, k in plan]
+    df_rows = [(rid, d, c, dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"), k)
+               for rid, d, c, t, k in rows]
+    path = arrivals(spark, df_rows, "id string, domain string, count int, time string, batch_no int",
+                    os.path.join(scratch, "in"))
+    out = os.path.join(scratch, "out")
+    await_completion(sj.dedup_stream(_records(spark, path), out, os.path.join(scratch, "ck"),
+                                     delay="1 hour", trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    got = sorted((r.id, r.s) for r in spark.read.parquet(out)
+                 .select("id", F.unix_seconds("time").alias("s")).collect())
+    assert got == _brute_force_dedup(rows, 3600)
