@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.parsing import (
-    iso_utc_timestamp,
-    truncate_to_minute,
-    utc_hour,
-    utc_minute,
-)
+from streamlens.functions.parsing import iso_utc_timestamp, truncate_to_minute
 
 
 def cast_timestamp(log: DataFrame, column: str = "timestamp") -> DataFrame:
@@ -67,6 +62,18 @@ def _timed(log: DataFrame) -> DataFrame:
     return log.withColumn("_ts", iso_utc_timestamp("timestamp")).where(F.col("_ts").isNotNull())
 
 
+def _valid_hour_minute(log: DataFrame) -> DataFrame:
+    """Rows with a valid time, plus its UTC hour and minute.
+
+    A valid time has the fixed layout ``yyyy-MM-dd HH:mm:ss`` (or ``T``), so
+    after the one parse that validates it, hour and minute are read from the
+    text instead of parsing the time a second time.
+    """
+    return (log.where(iso_utc_timestamp("timestamp").isNotNull())
+            .withColumn("hour", F.substring("timestamp", 12, 2).cast("int"))
+            .withColumn("minute", F.substring("timestamp", 15, 2).cast("int")))
+
+
 def ips_by_minute(log: DataFrame) -> DataFrame:
     """Per minute of the day (dates merged): sorted distinct IPs and request counts.
 
@@ -76,8 +83,7 @@ def ips_by_minute(log: DataFrame) -> DataFrame:
     map-side), so the hot client costs one row per minute in the shuffle; the
     second builds one list per minute.
     """
-    per_ip = (_timed(log)
-              .select(utc_hour("_ts").alias("hour"), utc_minute("_ts").alias("minute"), "ip")
+    per_ip = (_valid_hour_minute(log).select("hour", "minute", "ip")
               .groupBy("hour", "minute", "ip").agg(F.count(F.lit(1)).alias("n")))
     return (per_ip.groupBy("hour", "minute")
             .agg(F.array_sort(F.collect_list("ip")).alias("ip_list"),
@@ -163,8 +169,7 @@ def approx_distinct_ips_by_minute(log: DataFrame, lg_config_k: int = 14) -> Data
     ``lg_config_k=14`` gives a relative standard error near 0.8 %; small sets are
     held as exact coupon lists inside the sketch. ``requests`` is exact.
     """
-    timed = _timed(log).select(utc_hour("_ts").alias("hour"),
-                               utc_minute("_ts").alias("minute"), "ip")
+    timed = _valid_hour_minute(log).select("hour", "minute", "ip")
     return (timed.groupBy("hour", "minute")
             .agg(F.hll_sketch_agg("ip", lg_config_k).alias("sketch"),
                  F.count(F.lit(1)).alias("requests"))
