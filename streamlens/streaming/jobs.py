@@ -176,18 +176,18 @@ class LatenessMonitor:
             dropped = F.lit(False)
         else:
             dropped = window_end <= F.lit(self.max_epoch - self.delay_s)
-        rows = (batch.groupBy("batch_no")
-                .agg(F.count(F.lit(1)).alias("valid_rows"),
-                     F.count(F.when(dropped, F.lit(1))).alias("dropped_rows"),
-                     F.max(secs).alias("max_epoch"))
-                .collect())
-        if not rows:
-            return
-        spark = batch.sparkSession
-        spark.createDataFrame(rows, LATENESS).coalesce(1).write.mode("overwrite") \
-            .parquet(sinks.batch_folder(self.out_root, batch_id))
-        latest = max(int(r["max_epoch"]) for r in rows)
-        self.max_epoch = latest if self.max_epoch is None else max(self.max_epoch, latest)
+        stats = (batch.groupBy("batch_no")
+                 .agg(F.count(F.lit(1)).alias("valid_rows"),
+                      F.count(F.when(dropped, F.lit(1))).alias("dropped_rows"),
+                      F.max(secs).alias("max_epoch"))
+                 .coalesce(1).persist())
+        try:
+            sinks.write_batch(stats, self.out_root, batch_id)
+            latest = stats.agg(F.max("max_epoch").alias("m")).first()["m"]
+        finally:
+            stats.unpersist()
+        if latest is not None:
+            self.max_epoch = latest if self.max_epoch is None else max(self.max_epoch, latest)
 
 
 def lateness_stream(records: DataFrame, out_root: str, checkpoint: str,
