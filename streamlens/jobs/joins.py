@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,11 +242,6 @@ def scan_inline(spark: SparkSession, data_dir: str) -> DataFrame:
                     "requests"))
 
 
-def unique_name(prefix: str) -> str:
-    """A table name that no other run uses."""
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
 def join_salted(spark: SparkSession, data_dir: str, salts: int = 32) -> DataFrame:
     """Orders joined to accounts with each hot buyer spread over ``salts`` tasks."""
     purchases = table(spark, data_dir, "purchases")

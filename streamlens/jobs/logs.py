@@ -9,9 +9,6 @@ from streamlens.jobs import table
 from streamlens.operators import access_log as raw
 from streamlens.operators import request_log as rl
 
-REQUEST_LOG_COLUMNS = ("ip", "timestamp", "method", "endpoint", "status_code", "latency",
-                       "batch_no")
-
 # DuckDB: a text time that reads yyyy-MM-dd HH:mm:ss (space or T) as a UTC timestamp.
 _ISO_TS = ("CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}') "
            "THEN try_strptime(replace(timestamp, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
