@@ -231,11 +231,13 @@ class QuoteArchiver:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = q.parse_quotes(batch).persist()
         try:
-            sinks.write_batch(q.valid_quotes(parsed), self.archive_root, batch_id, "json",
-                              skip_empty=True)
-            if self.quarantine_root:
+            counts = parsed.agg(F.count(F.when(~F.col("malformed"), 1)).alias("good"),
+                                F.count(F.when(F.col("malformed"), 1)).alias("bad")).first()
+            if counts["good"]:
+                sinks.write_batch(q.valid_quotes(parsed), self.archive_root, batch_id, "json")
+            if self.quarantine_root and counts["bad"]:
                 bad = parsed.where(F.col("malformed")).select("raw", "batch_no")
-                sinks.write_batch(bad, self.quarantine_root, batch_id, "json", skip_empty=True)
+                sinks.write_batch(bad, self.quarantine_root, batch_id, "json")
         finally:
             parsed.unpersist()
 
