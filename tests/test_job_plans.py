@@ -88,3 +88,12 @@ def test_scan_inline_labels_every_class(spark, sf):
     total = spark.read.parquet(f"{sf}/request_log.parquet").count()
     assert sum(n for _, n in rows.values()) == total
     assert rows["2"][0] == "success" and rows["4"][0] == "client error"
+
+
+def test_no_job_plan_evaluates_python(spark, data_root):
+    from streamlens.__main__ import available_jobs
+
+    small = os.path.join(data_root, "sf0.001")
+    for name, job in sorted(available_jobs().items()):
+        plan = physical_plan(job(spark, small))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
