@@ -49,7 +49,7 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def permute(text: Column, key: str, alphabets: list[str]) -> Column:
+def permute(text: Column, key: str, alphabets: Column) -> Column:
     """A keyed permutation that keeps length, alphabets and all other characters of ``text``.
 
     A Feistel network: each half's letters are moved within their alphabets by
@@ -58,10 +58,8 @@ def permute(text: Column, key: str, alphabets: list[str]) -> Column:
     def moved(half: Column, digest: Column) -> Column:
         def letter(i: Column) -> Column:
             c, by = F.substr(half, i, F.lit(1)), F.conv(F.substr(digest, (i % 31) * 2 + 1, F.lit(2)), 16, 10).cast("int")
-            out = c
-            for a in alphabets:
-                out = F.when(F.position(c, F.lit(a)) > 0, F.substr(F.lit(a), (F.position(c, F.lit(a)) - 1 + by) % len(a) + 1, F.lit(1))).otherwise(out)
-            return out
+            own = F.get(F.filter(alphabets, lambda a: a.contains(c)), F.lit(0))
+            return F.coalesce(_let(own, lambda a: F.substr(a, (F.position(c, a) - 1 + by) % F.length(a) + 1, F.lit(1))), c)
         return F.when(F.length(half) > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.length(half)), letter), "")).otherwise("")
 
     def digest(step: Column, half: Column) -> Column:
@@ -91,7 +89,7 @@ def _card(number: Column, key: str) -> Column:
 
     def exchanged(plain: Column) -> Column:
         body, last = F.substr(plain, F.lit(1), F.length(plain) - 1), F.substr(plain, F.length(plain)).cast("int")
-        new = F.concat(F.substr(body, F.lit(1), F.lit(1)), permute(F.substr(body, F.lit(2)), key, [DIGITS]))
+        new = F.concat(F.substr(body, F.lit(1), F.lit(1)), permute(F.substr(body, F.lit(2)), key, F.array(F.lit(DIGITS))))
         return _let(new, lambda n: F.concat(n, F.pmod(_check_digit(n) + last - _check_digit(body), F.lit(10)).cast("string")))
 
     def spaced(new: Column) -> Column:
@@ -120,32 +118,30 @@ def _name(name: Column, key: str) -> Column:
         swaps |= {n: names[(i + by) % len(names)] for i, n in enumerate(names)}
     given = F.create_map(*(F.lit(x) for pair in swaps.items() for x in pair))
     return F.array_join(F.transform(F.split(name, " "), lambda w: F.when(F.rtrim(w, F.lit(".")).isin(TITLES), w)
-                                    .otherwise(F.coalesce(F.try_element_at(given, w), permute(w, key, SPOKEN)))), " ")
+                                    .otherwise(F.coalesce(F.try_element_at(given, w), permute(w, key, F.array(*map(F.lit, SPOKEN)))))), " ")
 
 
 def may_hold_entity(text: Column) -> Column:
     """A quick test that every text with an entity passes, and few others."""
-    found = text.rlike("[@0-9]")
-    for word in [*LABELS, *TITLES, *(n for names in GIVEN_NAMES for n in names)]:
-        found = found | text.contains(word)
-    return found
+    words = [*TITLES, *(n for names in GIVEN_NAMES for n in names)]
+    return text.rlike(f"[@0-9=:]|(?=[{''.join(sorted({w[0] for w in words}))}])(?:{'|'.join(words)})")
 
 
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one detected entity."""
     is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
-    country = F.regexp_extract(entity, r"^(\+1|\+\d\d?|)", 1)
-    top = F.regexp_extract(entity, r"(\.[\w-]+)$", 1)
-    label = F.regexp_extract(entity, r"^(\w+\s*[=:]\s*[\"']?)", 1)
-    value = F.substr(entity, F.length(label) + 1)
-    return (F.when(is_a("email"), F.concat(permute(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), key, PLAIN), top))
-            .when(is_a("key"), F.concat(F.lit("AKIA"), permute(F.substr(entity, F.lit(5)), key, PLAIN)))
-            .when(is_a("ip"), _address(entity, key))
-            .when(is_a("ssn"), permute(entity, key, PLAIN))
-            .when(is_a("phone"), F.concat(country, permute(F.substr(entity, F.length(country) + 1), key, PLAIN)))
-            .when(is_a("card"), _card(entity, key))
-            .when(is_a("name"), _name(entity, key))
-            .otherwise(F.concat(label, F.when(value.rlike("^[0-9a-fA-F]+$"), permute(value, key, HEX)).otherwise(permute(value, key, PLAIN)))))
+    # What stays in front of and behind the part that is exchanged.
+    front = (F.when(is_a("email") | is_a("ssn"), "").when(is_a("key"), "AKIA").when(is_a("phone"), F.regexp_extract(entity, r"^(\+1|\+\d\d?|)", 1))
+             .otherwise(F.regexp_extract(entity, r"^(\w+\s*[=:]\s*[\"']?)", 1)))
+    back = F.when(is_a("email"), F.regexp_extract(entity, r"(\.[\w-]+)$", 1)).otherwise("")
+
+    def exchanged(ends: Column) -> Column:
+        body = F.substr(entity, F.length(ends[0]) + 1, F.length(entity) - F.length(ends[0]) - F.length(ends[1]))
+        kinds = F.when(body.rlike("^[0-9a-fA-F]+$"), F.array(*map(F.lit, HEX))).otherwise(F.array(*map(F.lit, PLAIN)))
+        return F.concat(ends[0], _let(kinds, lambda a: permute(body, key, a)), ends[1])
+
+    return (F.when(is_a("ip"), _address(entity, key)).when(is_a("card"), _card(entity, key)).when(is_a("name"), _name(entity, key))
+            .otherwise(_let(F.array(front, back), exchanged)))
 
 
 def entities(text: Column) -> Column:
