@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ REMEMBERED = 400_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
-class WordIds:
+class WordIds(dict):
     """Token ids of texts, word by word, as little-endian unsigned 32-bit bytes.
 
     For tokenizer files whose splitting never joins what a space or newline parts.
@@ -44,28 +45,26 @@ class WordIds:
         letters = [chr(c) for c in range(0xC0, 0x100)]
         self.table = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}) if self.direct else {}
         self.plain = re.compile(f"([{_LETTERS}]+)([.,]?)").fullmatch
-        self.known: dict[str, bytes] = {"": b""}
 
-    def _of_word(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word not met before, which are then remembered."""
+        if not word:
+            return b""
         match = self.plain(word) if self.direct else None
         if match is None:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         elif match[2]:
-            return self.of_word(match[1]) + self.of_word(match[2])
+            self[word] = self[match[1]] + self[match[2]]
+            return self[word]
         else:
             ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.table))]
-        return np.array(ids, "<u4").tobytes()
-
-    def of_word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = self._of_word(word)
-        return ids
+        self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return self[word]
 
     def of_text(self, text: str) -> bytes:
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        return b"".join(map(self.of_word, text.replace("\n", " ").split(" ")))
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.cache

@@ -28,7 +28,7 @@ def vocabulary(path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), -math.log(rank + 2)) for rank, i in enumerate(own)]
 
 
-class PieceCounter:
+class PieceCounter(dict):
     """Counts as the unigram model of the ``tokenizers`` library does, unknown characters fused.
 
     On equal scores the longer last piece wins. A character that is no piece costs
@@ -41,7 +41,10 @@ class PieceCounter:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
-        self.known: dict[str, int] = {}
+
+    def __missing__(self, word: str) -> int:
+        self[word] = n = self.of_word(SPACE + word)
+        return n
 
     def of_word(self, word: str) -> int:
         ends: list[list[tuple[int, float]]] = [[] for _ in word]
@@ -68,15 +71,9 @@ class PieceCounter:
             return 0
         words = text.replace(" ", SPACE).split(SPACE)
         words = words[1:] if not words[0] else words
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        total = 0
-        for word in words:
-            n = self.known.get(word)
-            if n is None:
-                n = self.known[word] = self.of_word(SPACE + word)
-            total += n
-        return total
+        if len(self) > REMEMBERED:
+            self.clear()
+        return sum(map(self.__getitem__, words))
 
 
 @functools.cache
