@@ -20,7 +20,7 @@ from streamlens.llm.shingles import shingle_sets
 #: One hash in SCALE is kept. Three words let even half a short sentence match.
 SCALE, WIDTH = 8, 3
 #: A text with fewer shingles keeps them all: an eighth of them would say nothing.
-WHOLE_BELOW = 256
+WHOLE_BELOW = 64
 
 
 def sketch(hashes: np.ndarray, scale: int = SCALE) -> np.ndarray:
