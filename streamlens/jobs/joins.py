@@ -72,18 +72,6 @@ WHERE n.name = (SELECT login FROM accounts WHERE uid = 1) ORDER BY n.user_id
 """
 
 
-def join_cross(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account paired with every catalog endpoint (the catalog is size-checked)."""
-    accounts = table(spark, data_dir, "accounts").select("uid", "login")
-    endpoints = table(spark, data_dir, "endpoint_catalog").select("endpoint", "service")
-    return j.cross_with_dimension(accounts, endpoints).select("uid", "login", "endpoint", "service")
-
-
-JOIN_CROSS_SQL = """
-SELECT a.uid, a.login, c.endpoint, c.service FROM accounts a CROSS JOIN endpoint_catalog c
-"""
-
-
 def join_on_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors joined to their books on differently named keys."""
     authors = table(spark, data_dir, "authors").select("id", "name", "book_id")
@@ -242,11 +230,12 @@ def scan_inline(spark: SparkSession, data_dir: str) -> DataFrame:
                     "requests"))
 
 
-def join_salted(spark: SparkSession, data_dir: str, salts: int = 32) -> DataFrame:
-    """Orders joined to accounts with each hot buyer spread over ``salts`` tasks."""
+def join_salted(spark: SparkSession, data_dir: str,
+                rows_per_task: int = 1_000_000) -> DataFrame:
+    """Orders joined to accounts with each hot buyer spread over tasks of ``rows_per_task`` orders."""
     purchases = table(spark, data_dir, "purchases")
     accounts = table(spark, data_dir, "accounts")
-    return j.salted_join(purchases, accounts, "uid", "transaction_id", salts,
+    return j.salted_join(purchases, accounts, "uid", "transaction_id", rows_per_task,
                          small_columns=ACCOUNT_EXTRA)
 
 

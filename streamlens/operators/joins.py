@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.plans.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_bounded
-
 
 def account_names(accounts: DataFrame) -> DataFrame:
     """Accounts as ``(user_id, name)`` pairs."""
@@ -49,19 +47,6 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFra
     return out
 
 
-def cross_with_dimension(facts: DataFrame, dimension: DataFrame,
-                         max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every fact row paired with every row of a small dimension.
-
-    The product is only built against a dimension proven to hold at most
-    ``max_rows`` rows; it is broadcast, so the large side never moves.
-    """
-    side, bounded = broadcast_if_bounded(dimension, max_rows)
-    if not bounded:
-        raise ValueError(f"cross product refused: dimension exceeds {max_rows} rows")
-    return facts.crossJoin(side)
-
-
 def lookup_by_name(names: DataFrame, visits: DataFrame, name: str) -> DataFrame:
     """Visits of the users called ``name`` (exact text), ordered by user_id."""
     return (names.where(F.col("name") == F.lit(name))
@@ -79,16 +64,13 @@ def authors_with_books(authors: DataFrame, books: DataFrame) -> DataFrame:
         F.col("b.year").alias("year"))
 
 
-def enrich_with_dimension(facts: DataFrame, dimension: DataFrame, key: str,
-                          max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner join of a large side to a dimension, broadcast when its size is proven.
+def enrich_with_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Inner join of a large side to a dimension, which Spark broadcasts if its bytes allow.
 
-    Beyond ``max_rows`` the join falls back to a shuffle join chosen by Spark.
     Output: the fact columns, then the dimension's other columns.
     """
-    side, _ = broadcast_if_bounded(dimension, max_rows)
     cols = facts.columns + [c for c in dimension.columns if c != key]
-    return facts.join(side, key, "inner").select(*cols)
+    return facts.join(dimension, key, "inner").select(*cols)
 
 
 def sort_merge_join(left: DataFrame, right: DataFrame, key: str,
@@ -102,38 +84,33 @@ def sort_merge_join(left: DataFrame, right: DataFrame, key: str,
             .select(*left.columns, *keep))
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
-    """Keys holding more than ``min_share`` of ``df``'s rows.
-
-    At most ``1 / min_share`` keys can qualify, so the result is small by
-    construction and safe to broadcast. Counting combines map-side.
-    """
-    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > F.lit(total * min_share)).select(key))
+def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows, and the ``salts`` that bring each below that."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.where(F.col("rows") > rows_per_task)
+            .select(key, F.ceil(F.col("rows") / rows_per_task).cast("int").alias("salts")))
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: str, salts: int = 32,
-                min_share: float = 0.001,
+def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: str,
+                rows_per_task: int = 1_000_000,
                 small_columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Inner join that spreads each hot key of ``big`` over ``salts`` tasks.
+    """Inner join that spreads each hot key of ``big`` over tasks of about ``rows_per_task`` rows.
 
     Rows of a hot key (see :func:`hot_keys`) get a salt from a hash of their
     ``salt_by`` column (deterministic, so a recomputed task sends every row to
     the same place); the matching ``small`` rows are copied once per salt. Other
-    keys get salt 0 and are not copied. The join runs on ``(key, salt)``, so no
-    single task receives all rows of a hot key. Output: ``big``'s columns, then
-    ``small``'s other columns.
+    keys get salt 0 and are not copied. The sort-merge join runs on ``(key, salt)``,
+    so no single task receives all rows of a hot key. Output: ``big``'s columns,
+    then ``small``'s other columns.
     """
     keep = [c for c in (small_columns or small.columns) if c != key]
-    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
+    hot = hot_keys(big, key, rows_per_task).withColumnRenamed("salts", "_salts")
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
     salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"),
-                                              F.pmod(F.xxhash64(salt_by), F.lit(salts)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+                  .withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts).cast("int"))
+                  .drop("_salts"))
     salted_small = (small.select(key, *keep).join(hot, key, "left")
-                    .withColumn("_salt", F.explode(copies)).drop("_hot"))
-    return (salted_big.join(salted_small, [key, "_salt"], "inner")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                    .drop("_salts"))
+    return (salted_big.hint("merge").join(salted_small, [key, "_salt"], "inner")
             .select(*big.columns, *keep))

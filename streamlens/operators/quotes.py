@@ -70,14 +70,15 @@ def volume_per_date(quotes: DataFrame, keys: tuple[str, ...] = ("batch_no",)) ->
 def daily_returns(quotes: DataFrame) -> DataFrame:
     """Close-to-close return of each ticker's trading days.
 
-    A day delivered more than once takes the close of its latest delivery. The
+    A day delivered more than once takes the close of its latest delivery, the
+    higher one if that holds two; after a close of 0 there is no return. The
     per-ticker ordering runs over one row per trading day.
     """
     from pyspark.sql import Window
 
     days = (quotes.groupBy("ticker", "date")
-            .agg(F.max_by("close", "batch_no").alias("close")))
+            .agg(F.max_by("close", F.struct("batch_no", "close")).alias("close")))
     w = Window.partitionBy("ticker").orderBy("date")
     prev = F.lag("close").over(w)
     return days.select("ticker", "date", "close", prev.alias("prev_close"),
-                       (F.col("close") / prev - F.lit(1.0)).alias("daily_return"))
+                       (F.try_divide(F.col("close"), prev) - F.lit(1.0)).alias("daily_return"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.parsing import iso_utc_timestamp
-from streamlens.schemas import TRAFFIC_RECORD
 
 
 def parse_traffic(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -23,12 +22,21 @@ def parse_traffic(feed: DataFrame, value_col: str = "value") -> DataFrame:
     JSON object gives four NULLs.
     """
     others = [c for c in feed.columns if c != value_col]
-    rec = F.from_json(F.col(value_col), TRAFFIC_RECORD)
-    return feed.select(rec.alias("r"), *others).select(
-        F.col("r.id").alias("id"),
-        F.col("r.domain").alias("domain"),
-        F.col("r.count").alias("count"),
-        iso_utc_timestamp(F.col("r.time")).alias("time"),
+    # Inside an array, text before or after the object makes the whole invalid.
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    parsed = feed.select(items.alias("_items"), *others)
+    alone = F.size(F.try_variant_get("_items", "$", "array<variant>")) == 1
+
+    def field(name: str, kind: str, sql_type: str):
+        value = F.try_variant_get("_items", f"$[0].{name}", "variant")
+        return F.when(alone & (F.schema_of_variant(value) == kind),
+                      F.try_variant_get("_items", f"$[0].{name}", sql_type))
+
+    return parsed.select(
+        field("id", "STRING", "string").alias("id"),
+        field("domain", "STRING", "string").alias("domain"),
+        field("count", "BIGINT", "int").alias("count"),
+        iso_utc_timestamp(field("time", "STRING", "string")).alias("time"),
         *others,
     )
 
@@ -75,8 +83,8 @@ def duplicate_report(feed: DataFrame, value_col: str = "value") -> DataFrame:
     Rows are first reduced to distinct ``(id, text)`` pairs, then to ids, so
     distinct texts are counted without an expanded copy of every row.
     """
-    ids = feed.select(F.from_json(F.col(value_col), TRAFFIC_RECORD)["id"].alias("id"),
-                      F.col(value_col).alias("value"), "batch_no")
+    texts = feed.select(F.col(value_col).alias("text"), F.col(value_col).alias("value"), "batch_no")
+    ids = parse_traffic(texts, "text").select("id", "value", "batch_no")
     per_text = (ids.where(F.col("id").isNotNull())
                 .groupBy("id", "value")
                 .agg(F.count(F.lit(1)).alias("n"),

@@ -1,17 +1,5 @@
-"""Plan-level helpers: size-checked broadcasts and plan inspection."""
+"""Inspection of physical plans."""
 
-from streamlens.plans.broadcast import (
-    DEFAULT_MAX_BROADCAST_ROWS,
-    bounded_rows,
-    broadcast_if_bounded,
-)
 from streamlens.plans.inspect import count_nodes, physical_plan, uses
 
-__all__ = [
-    "DEFAULT_MAX_BROADCAST_ROWS",
-    "bounded_rows",
-    "broadcast_if_bounded",
-    "count_nodes",
-    "physical_plan",
-    "uses",
-]
+__all__ = ["count_nodes", "physical_plan", "uses"]

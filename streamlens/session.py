@@ -6,7 +6,6 @@ is the configuration recommended for running the jobs from the command line.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,8 +30,7 @@ def build_session(app_name: str = "streamlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. Only when it is unset
-    (a local run or a test) a fresh local folder is created and registered.
+    Where it is unset, a new folder under the warehouse, which is shared as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,7 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="streamlens-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_scratch/{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

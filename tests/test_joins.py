@@ -26,21 +26,10 @@ def test_keyed_joins(spark):
     assert len(full) == 7 and (None, None, 9) in full and (4, "dee", None) in full
 
 
-def test_lookup_and_cross(spark):
+def test_lookup(spark):
     names, visits = _sides(spark)
     assert [tuple(r) for r in j.lookup_by_name(names, visits, "bob").collect()] in (
         [(2, "bob", 27), (2, "bob", 3)], [(2, "bob", 3), (2, "bob", 27)])
-    dim = spark.createDataFrame([("/a",), ("/b",)], "endpoint string")
-    assert j.cross_with_dimension(names, dim).count() == 8
-
-
-def test_cross_refuses_unbounded_dimension(spark):
-    names, _ = _sides(spark)
-    try:
-        j.cross_with_dimension(names, spark.range(10), max_rows=5)
-    except ValueError:
-        return
-    raise AssertionError("expected a refusal")
 
 
 def test_enrich_broadcasts_bounded_dimension(spark):
@@ -75,11 +64,9 @@ def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
     # Made-up orders: key 1 holds half of all rows.
     big = spark.range(2000).selectExpr("id AS tid", "CASE WHEN id % 2 = 0 THEN 1 ELSE id % 50 END AS uid")
     small = spark.range(40).selectExpr("id AS uid", "concat('u', id) AS login")
-    hot = [r.uid for r in j.hot_keys(big, "uid", 0.1).collect()]
-    assert hot == [1]
-    salted = j.salted_join(big, small, "uid", "tid", salts=8, min_share=0.1)
+    assert [tuple(r) for r in j.hot_keys(big, "uid", 125).collect()] == [(1, 9)]
+    salted = j.salted_join(big, small, "uid", "tid", rows_per_task=125)
+    plan = physical_plan(salted)
+    assert uses(plan, "SortMergeJoin") and "_salt" in plan
     plain = big.join(small, "uid").select("tid", "uid", "login")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    spread = (big.where("uid = 1").selectExpr("pmod(xxhash64(tid), 8) AS s")
-              .groupBy("s").count().collect())
-    assert len(spread) == 8

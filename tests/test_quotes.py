@@ -40,3 +40,9 @@ def test_filters_and_per_batch_reports(spark):
     assert counts == {(0, "NVDA"): 1, (0, "XAAA"): 1, (1, "NVDA"): 1}
     vols = {(r.batch_no, r.date): r.total_volume for r in q.volume_per_date(valid).collect()}
     assert vols[(0, dt.date(2026, 1, 5))] == 1000001
+
+
+def test_return_after_a_close_of_zero_is_null(spark):
+    days = spark.createDataFrame([("T", "2026-01-05", 0.0, 0), ("T", "2026-01-06", 2.0, 0), ("T", "2026-01-06", 3.0, 0)],
+                                 "ticker string, date string, close double, batch_no int")
+    assert [tuple(r)[2:] for r in q.daily_returns(days).orderBy("date").collect()] == [(0.0, None, None), (3.0, 0.0, None)]

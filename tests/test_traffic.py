@@ -62,3 +62,13 @@ def test_window_functions_ignore_session_zone(spark):
         assert starts == [1772409600, 1772413200]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_parser_takes_only_one_object_with_fields_of_the_right_type(spark):
+    # Made-up records, most of them broken on purpose.
+    good = '{"id": "a", "domain": "d", "count": 5, "time": "2026-03-02 00:00:00"}'
+    bad = ["", "[" + good + "]", good + " x", good + ", " + good, good.replace('"', "'"), "null", "5", None]
+    rows = [(v,) for v in [good, '{"id": 5, "domain": {"x": 1}, "count": "5", "time": 7}', *bad]]
+    got = tr.parse_traffic(spark.createDataFrame(rows, "value string")).collect()
+    assert got[0].id == "a" and got[0]["count"] == 5 and got[0].time is not None
+    assert all(tuple(r) == (None,) * 4 for r in got[1:])
