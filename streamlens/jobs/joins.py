@@ -240,3 +240,29 @@ def join_salted(spark: SparkSession, data_dir: str,
 
 
 JOIN_SALTED_SQL = JOIN_SORT_MERGE_SQL
+
+
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, orders, revenue and latest order of every account, also of those without any.
+
+    Visits and orders are summed up by account before the join, so that neither
+    multiplies the other and a hot account costs one row per task.
+    """
+    paid = F.col("quantity") * F.col("unit_price")
+    orders = table(spark, data_dir, "purchases").groupBy("uid").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(paid).alias("revenue"), F.max("ordered_at").alias("last_order_at"))
+    visits = table(spark, data_dir, "visit_counts").groupBy(F.col("user_id").alias("uid")).agg(F.sum("visits").alias("visits"))
+    return (table(spark, data_dir, "accounts").select("uid", "login")
+            .join(visits, "uid", "left").join(orders, "uid", "left")
+            .select("uid", "login", F.coalesce("visits", F.lit(0)).alias("visits"), F.coalesce("orders", F.lit(0)).alias("orders"),
+                    F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "last_order_at"))
+
+
+ACCOUNT_ACTIVITY_SQL = """
+SELECT a.uid, a.login, CAST(coalesce(v.n, 0) AS BIGINT) AS visits, coalesce(p.orders, 0) AS orders,
+       coalesce(p.revenue, 0.0) AS revenue, p.last_order_at
+FROM accounts a
+LEFT JOIN (SELECT user_id, sum(visits) AS n FROM visit_counts GROUP BY 1) v ON v.user_id = a.uid
+LEFT JOIN (SELECT uid, count(*) AS orders, sum(quantity * unit_price) AS revenue, max(ordered_at) AS last_order_at
+           FROM purchases GROUP BY 1) p ON p.uid = a.uid
+"""

@@ -70,6 +70,28 @@ def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_VIEW_SQL = LOG_IPS_BY_MINUTE_SQL
 
 
+def log_clients_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per client IP and minute of the day, as rows instead of lists."""
+    return rl.clients_by_minute(table(spark, data_dir, "request_log"))
+
+
+LOG_CLIENTS_BY_MINUTE_SQL = f"""
+SELECT CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, ip, count(*) AS requests
+FROM (SELECT ip, {_ISO_TS} AS ts FROM request_log) WHERE ip IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+
+def log_sql_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The /users requests answered with 400, asked in SQL text over a named view."""
+    return rl.bad_requests_sql(table(spark, data_dir, "request_log"), "request_log_bad")
+
+
+LOG_SQL_BAD_REQUESTS_SQL = f"""
+SELECT ip, {_ISO_TS} AS timestamp, method, endpoint, status_code, latency, latency / 1000 AS latency_sec
+FROM request_log WHERE status_code = '400' AND endpoint = '/users'
+"""
+
+
 def log_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max, min and mean latency per (method, endpoint)."""
     return rl.latency_stats(table(spark, data_dir, "request_log"))

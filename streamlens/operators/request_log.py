@@ -74,6 +74,28 @@ def _valid_hour_minute(log: DataFrame) -> DataFrame:
             .withColumn("minute", F.substring("timestamp", 15, 2).cast("int")))
 
 
+def clients_by_minute(log: DataFrame) -> DataFrame:
+    """Requests per client IP and minute of the day (dates merged), one row each."""
+    return (_valid_hour_minute(log.where(F.col("ip").isNotNull())).groupBy("hour", "minute", "ip")
+            .agg(F.count(F.lit(1)).alias("requests")))
+
+
+BAD_REQUESTS_SQL = """
+SELECT ip,
+       CASE WHEN timestamp RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$'
+            THEN try_to_timestamp(concat(replace(timestamp, 'T', ' '), '+00:00'), 'yyyy-MM-dd HH:mm:ssXXX')
+       END AS timestamp,
+       method, endpoint, status_code, latency, latency / 1000 AS latency_sec
+FROM IDENTIFIER(:view) WHERE status_code = '400' AND endpoint = '/users'
+"""
+
+
+def bad_requests_sql(log: DataFrame, view_name: str = "access_log") -> DataFrame:
+    """The /users requests answered with 400, typed in SQL text over a session view."""
+    log.createOrReplaceTempView(view_name)
+    return log.sparkSession.sql(BAD_REQUESTS_SQL, args={"view": view_name})
+
+
 def ips_by_minute(log: DataFrame) -> DataFrame:
     """Per minute of the day (dates merged): sorted distinct IPs and request counts.
 
