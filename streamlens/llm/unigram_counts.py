@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a task remembers; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def vocabulary(path: str) -> list[tuple[str, float]]:
@@ -52,12 +52,14 @@ class PieceCounter(dict):
             ends[end].append(match)
         best, count, fused = [0.0], [0], [False]
         for end, matches in enumerate(ends, 1):
-            top, size = -math.inf, 0
+            top, size, single = -math.inf, 0, False
             for length, score in matches:
                 total = score + best[end - length]
                 if total > top or total == top and length > size:
                     top, size = total, length
-            unknown = all(length != 1 for length, _ in matches) and self.unknown + best[end - 1] > top
+                if length == 1:
+                    single = True
+            unknown = not single and self.unknown + best[end - 1] > top
             if unknown:
                 top, size = self.unknown + best[end - 1], 1
             best.append(top)
