@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from streamlens.jobs import table
 from streamlens.operators import access_log as raw
 from streamlens.operators import request_log as rl
+from streamlens.schemas import ACCESS_LOG_FIELDS
+from streamlens.session import checkpoint_root
+from streamlens.sources import files
 
 # DuckDB: a text time that reads yyyy-MM-dd HH:mm:ss (space or T) as a UTC timestamp.
 _ISO_TS = ("CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}') "
@@ -299,27 +302,38 @@ FROM parsed WHERE malformed OR time IS NULL
 """
 
 
-def raw_log_ip_report_files(spark: SparkSession, text_path: str,
-                            quarantine_path: str) -> tuple[DataFrame, dict]:
-    """End-to-end raw log job over text files.
+def access_log_files(spark: SparkSession, csv_path: str, report_path: str) -> DataFrame:
+    """Headerless CSV access logs, typed.
 
-    Reads the files line by line, writes malformed lines with their raw text
-    (and ``batch_no`` when the files sit in ``batch_no=k`` folders) to
-    ``quarantine_path`` as Parquet, and returns the per ``(status, method, ip)``
-    report with the line totals counted on the same scan.
+    How many rows lack each required field is written to ``report_path`` as JSON.
     """
-    from pyspark.sql import Observation
+    log = files.read_access_log_csv(spark, csv_path)
+    files.count_missing(log, ACCESS_LOG_FIELDS[:-1]).write.mode("overwrite").json(report_path)
+    return log
 
-    from streamlens.sources.files import read_text_lines
 
-    totals = Observation("raw_log_lines")
-    lines = read_text_lines(spark, text_path)
-    parsed = raw.parse_access_log(lines).observe(
-        totals, F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("malformed"), F.lit(1))).alias("malformed_lines"))
-    keep = [c for c in ("raw", "batch_no") if c in parsed.columns]
-    parsed.where(F.col("malformed")).select(*keep).write.mode("overwrite").parquet(quarantine_path)
-    return raw.ip_report(raw.parse_access_log(read_text_lines(spark, text_path))), totals.get
+def raw_log_ip_report_files(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """End-to-end raw log job over text files: lines per ``(status, method, ip)``.
+
+    Under ``out_path`` it writes ``quarantine`` (each malformed line's raw text,
+    its ``batch_no`` if the files sit in ``batch_no=k`` folders, and how often it
+    occurs there) and ``totals`` (all lines, and the malformed ones). The files
+    are parsed once: everything comes from one grouped count.
+    """
+    parsed = raw.parse_access_log(files.read_text_lines(spark, text_path))
+    aside = [c for c in ("raw", "batch_no") if c in parsed.columns]
+    bad = F.col("malformed")
+    checkpoint_root(spark)
+    counted = (parsed.groupBy("malformed", "status_code", "method", "ip",
+                              *[F.when(bad, F.col(c)).alias(c) for c in aside])
+               .agg(F.count(F.lit(1)).alias("count")).checkpoint())
+    (counted.where(bad).select(*aside, F.col("count").alias("lines"))
+     .write.mode("overwrite").parquet(f"{out_path}/quarantine"))
+    zero = F.lit(0)
+    (counted.agg(F.coalesce(F.sum("count"), zero).alias("lines"),
+                 F.coalesce(F.sum(F.when(bad, F.col("count"))), zero).alias("malformed_lines"))
+     .write.mode("overwrite").parquet(f"{out_path}/totals"))
+    return counted.where(~bad).select("status_code", "method", "ip", "count")
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,3 +354,41 @@ SELECT ip, make_timestamp(min(s) * 1000000) AS session_start,
        CAST(count(*) AS BIGINT) AS requests, CAST(max(s) - min(s) AS BIGINT) AS active_seconds
 FROM g GROUP BY ip, session
 """
+
+
+def auth_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signs of password guessing: each client's most 401 answers within five minutes."""
+    return rl.auth_failure_bursts(table(spark, data_dir, "request_log"))
+
+
+AUTH_FAILURE_BURSTS_SQL = f"""
+WITH f AS (
+  SELECT ip, {_ISO_TS} AS t FROM request_log WHERE ip IS NOT NULL AND status_code = '401'
+), spans AS (
+  SELECT ip, t, count(*) OVER (PARTITION BY ip ORDER BY t
+    RANGE BETWEEN CURRENT ROW AND INTERVAL 299 SECOND FOLLOWING) AS n
+  FROM f WHERE t IS NOT NULL
+), peaks AS (SELECT ip, count(*) AS failures, max(n) AS peak_failures FROM spans GROUP BY ip)
+SELECT ip, failures, peak_failures,
+       (SELECT min(t) FROM spans s WHERE s.ip = p.ip AND s.n = p.peak_failures) AS peak_start
+FROM peaks p
+"""
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients per day that searched, then used the cart, then checked out."""
+    return rl.checkout_funnel(table(spark, data_dir, "request_log"))
+
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH v AS (
+  SELECT ip, regexp_replace(string_split(endpoint, '?')[1], '/$', '') AS page, {_ISO_TS} AS t
+  FROM request_log WHERE ip IS NOT NULL
+), r AS (SELECT DISTINCT CAST(t AS DATE) AS date, ip, page, t FROM v WHERE t IS NOT NULL),
+s AS (SELECT date, ip, min(t) AS t FROM r WHERE page = '/search' GROUP BY ALL),
+c AS (SELECT date, ip, min(r.t) AS t FROM r JOIN s USING (date, ip) WHERE page = '/cart' AND r.t > s.t GROUP BY ALL),
+o AS (SELECT DISTINCT date, ip FROM r JOIN c USING (date, ip) WHERE page = '/checkout' AND r.t > c.t)
+SELECT s.date, count(*) AS searched, count(c.ip) AS carted, count(o.ip) AS checked_out,
+       count(o.ip) / count(*) AS conversion
+FROM s LEFT JOIN c USING (date, ip) LEFT JOIN o USING (date, ip) GROUP BY s.date
+"""

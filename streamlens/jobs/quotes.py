@@ -85,3 +85,20 @@ SELECT ticker, date, close, lag(close) OVER w AS prev_close,
        close / lag(close) OVER w - 1.0 AS daily_return
 FROM days WINDOW w AS (PARTITION BY ticker ORDER BY date)
 """
+
+
+def quote_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly open, high, low, close and volume per ticker."""
+    return q.weekly_bars(q.parse_quotes(table(spark, data_dir, "quote_lines")))
+
+
+QUOTE_WEEKLY_BARS_SQL = QUOTE_FIELDS_SQL + """
+, days AS (
+  SELECT * FROM parsed WHERE NOT malformed
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY batch_no DESC NULLS LAST, value DESC) = 1
+)
+SELECT ticker, CAST(date_trunc('week', date) AS DATE) AS week_start, arg_min(open, date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS days
+FROM days GROUP BY ALL
+"""

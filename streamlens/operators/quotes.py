@@ -33,9 +33,10 @@ def parse_quotes(lines: DataFrame, value_col: str = "value") -> DataFrame:
     for name in QUOTE_FIELDS[1:]:
         valid = valid & typed[name].isNotNull()
     others = [c for c in lines.columns if c != value_col]
-    staged = lines.select(*[typed[n].alias(n) for n in QUOTE_FIELDS],
-                          F.coalesce(valid, F.lit(False)).alias("_valid"),
-                          raw.alias("raw"), *others)
+    fields = F.struct(*[typed[n].alias(n) for n in QUOTE_FIELDS],
+                      F.coalesce(valid, F.lit(False)).alias("_valid"), raw.alias("raw"))
+    # Spark moves no filter below inline, so each line is parsed once.
+    staged = lines.select(F.inline(F.array(fields)), *others)
     ok = F.col("_valid")
     return staged.select(*[F.when(ok, F.col(n)).alias(n) for n in QUOTE_FIELDS],
                          *others, (~ok).alias("malformed"), "raw")
@@ -82,3 +83,18 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     prev = F.lag("close").over(w)
     return days.select("ticker", "date", "close", prev.alias("prev_close"),
                        (F.try_divide(F.col("close"), prev) - F.lit(1.0)).alias("daily_return"))
+
+
+def weekly_bars(parsed: DataFrame) -> DataFrame:
+    """Weekly open, high, low, close and volume per ticker, weeks beginning on Monday.
+
+    ``parsed`` comes from :func:`parse_quotes`. A day delivered more than once counts
+    once: its latest delivery, then the greatest text.
+    """
+    bar = F.struct("open", "high", "low", "close", "volume")
+    days = (parsed.where(~F.col("malformed")).groupBy("ticker", "date")
+            .agg(F.max_by(bar, F.struct("batch_no", "raw")).alias("bar")).select("ticker", "date", "bar.*"))
+    return (days.groupBy("ticker", F.trunc("date", "week").alias("week_start"))
+            .agg(F.min_by("open", "date").alias("open"), F.max("high").alias("high"),
+                 F.min("low").alias("low"), F.max_by("close", "date").alias("close"),
+                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("days")))

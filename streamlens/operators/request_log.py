@@ -58,8 +58,15 @@ def latency_stats_sql(log: DataFrame, view_name: str = "access_log") -> DataFram
     return log.sparkSession.sql(LATENCY_STATS_SQL, args={"view": view_name})
 
 
+def timed_requests(log: DataFrame) -> DataFrame:
+    """Rows with a valid time, as the column ``time``."""
+    return _timed(log).withColumnRenamed("_ts", "time")
+
+
 def _timed(log: DataFrame) -> DataFrame:
-    return log.withColumn("_ts", iso_utc_timestamp("timestamp")).where(F.col("_ts").isNotNull())
+    # Spark moves no filter below explode, so each time is parsed once.
+    return (log.select("*", F.explode(F.array(iso_utc_timestamp("timestamp"))).alias("_ts"))
+            .where(F.col("_ts").isNotNull()))
 
 
 def _valid_hour_minute(log: DataFrame) -> DataFrame:
@@ -275,3 +282,41 @@ def client_sessions(log: DataFrame, gap_s: int = 1800) -> DataFrame:
                     F.timestamp_seconds(F.col("last_s") + gap_s).alias("session_end"),
                     F.col("requests").cast("bigint").alias("requests"),
                     (F.col("last_s") - F.col("start_s")).cast("bigint").alias("active_seconds")))
+
+
+def auth_failure_bursts(log: DataFrame, span_s: int = 300) -> DataFrame:
+    """Per client IP, the most unauthorized (401) requests within any ``span_s`` seconds.
+
+    Failures are first counted per second (combined map-side), so the sliding sum of
+    a busy client runs over its distinct seconds and not over its requests.
+    """
+    per_second = (_timed(log.where(F.col("ip").isNotNull() & (F.col("status_code") == "401")))
+                  .groupBy("ip", F.unix_seconds("_ts").alias("s")).agg(F.count(F.lit(1)).alias("n")))
+    ahead = Window.partitionBy("ip").orderBy("s").rangeBetween(0, span_s - 1)
+    best = F.max(F.struct("burst", (-F.col("s")).alias("before")))
+    return (per_second.withColumn("burst", F.sum("n").over(ahead))
+            .groupBy("ip").agg(F.sum("n").alias("failures"), best.alias("best"))
+            .select("ip", "failures", F.col("best.burst").alias("peak_failures"),
+                    F.timestamp_seconds(-F.col("best.before")).alias("peak_start")))
+
+
+def checkout_funnel(log: DataFrame) -> DataFrame:
+    """Clients per UTC date that searched, then used the cart, then checked out.
+
+    A page is the endpoint without its query and one final slash. A client's day is
+    one row: its first search, the seconds (at most 86,400) at which it used the
+    cart, and its last checkout.
+    """
+    page = F.regexp_replace(F.substring_index("endpoint", "?", 1), r"/\z", "")
+    at = F.unix_seconds("_ts")
+    days = (_timed(log.where(F.col("ip").isNotNull()))
+            .groupBy(F.to_date(F.substring("timestamp", 1, 10)).alias("date"), "ip")
+            .agg(F.min(F.when(page == "/search", at)).alias("search"),
+                 F.collect_set(F.when(page == "/cart", at)).alias("carts"),
+                 F.max(F.when(page == "/checkout", at)).alias("checkout"))
+            .where(F.col("search").isNotNull())
+            .withColumn("cart", F.array_min(F.filter("carts", lambda t: t > F.col("search")))))
+    return (days.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("searched"), F.count("cart").alias("carted"),
+                 F.count(F.when(F.col("checkout") > F.col("cart"), 1)).alias("checked_out"))
+            .withColumn("conversion", F.col("checked_out") / F.col("searched")))

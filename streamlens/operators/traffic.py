@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.parsing import iso_utc_timestamp
+from streamlens.functions.parsing import integer_number, iso_utc_timestamp
 
 
 def parse_traffic(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -24,7 +24,8 @@ def parse_traffic(feed: DataFrame, value_col: str = "value") -> DataFrame:
     others = [c for c in feed.columns if c != value_col]
     # Inside an array, text before or after the object makes the whole invalid.
     items = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
-    parsed = feed.select(items.alias("_items"), *others)
+    # Spark moves no filter below explode, so each text is parsed once.
+    parsed = feed.select(F.explode(F.array(items)).alias("_items"), *others)
     alone = F.size(F.try_variant_get("_items", "$", "array<variant>")) == 1
 
     def field(name: str, kind: str, sql_type: str):
@@ -110,3 +111,15 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
                .groupBy("id").agg(F.min_by(payload, order).alias("r"))
                .select("id", "r.*"))
     return with_id.unionByName(parsed.where(F.col("id").isNull()))
+
+
+def parse_timed_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """``time`` and ``count`` of two-field ``time,count`` lines; other columns are kept.
+
+    Both are NULL on a line that has another number of fields.
+    """
+    parts = F.split(F.col(value_col), ",", -1)
+    two = F.size(parts) == 2
+    fields = F.struct(F.when(two, iso_utc_timestamp(F.get(parts, 0))).alias("time"),
+                      F.when(two, integer_number(F.get(parts, 1))).alias("count"))
+    return lines.select(F.inline(F.array(fields)), *[c for c in lines.columns if c != value_col])

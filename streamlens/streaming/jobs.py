@@ -85,7 +85,7 @@ def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
     records through when files arrive back to back; this single-aggregate job
     selects the per-batch rule.
 
-    * ``complete``: the whole result is written at every trigger (optionally
+    * ``complete``: the whole result replaces the last one at every trigger (optionally
       sorted by window start, and optionally post-processed by ``transform``,
       such as a ranking that Spark cannot apply to a stream directly).
     * ``update``: changed windows per trigger; needs ``watermark`` to evict state.
@@ -103,7 +103,8 @@ def window_totals_stream(records: DataFrame, out_root: str, checkpoint: str,
                             conf=conf)
     if sort_by_start:
         totals = totals.orderBy("start", *keys)
-    writer = sinks.per_batch_writer(out_root, transform)
+    make_writer = sinks.snapshot_writer if output_mode == "complete" else sinks.per_batch_writer
+    writer = make_writer(out_root, transform)
     return start_stream(totals, checkpoint=checkpoint, output_mode=output_mode, sink=writer,
                         trigger=trigger, state_partitions=state_partitions, conf=conf)
 
@@ -122,80 +123,40 @@ def processing_time_chars(lines: DataFrame, out_root: str, checkpoint: str,
              .agg(F.sum(F.length("value")).cast("bigint").alias("charCount"))
              .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "charCount"))
     return start_stream(chars, checkpoint=checkpoint, output_mode="complete",
-                        sink=sinks.per_batch_writer(out_root), trigger=trigger,
+                        sink=sinks.snapshot_writer(out_root), trigger=trigger,
                         state_partitions=state_partitions, conf=ROCKSDB_STATE)
 
 
 # ------------------------------------------------------------------ lateness
 
 
-LATENESS = T.StructType([
-    T.StructField("batch_no", T.IntegerType()),
-    T.StructField("valid_rows", T.LongType()),
-    T.StructField("dropped_rows", T.LongType()),
-    T.StructField("max_epoch", T.LongType()),
-])
+def kept_records_stream(records: DataFrame, out_root: str, checkpoint: str,
+                        window: str = "5 minutes", delay: str = "10 minutes",
+                        trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Records per arrival file and window that Spark's watermark lets through."""
+    kept = (records.withWatermark("time", delay)
+            .groupBy(F.window("time", window).alias("w"), "batch_no")
+            .agg(F.count(F.lit(1)).alias("kept"))
+            .select(F.col("w.start").alias("start"), "batch_no", "kept"))
+    return start_stream(kept, checkpoint=checkpoint, output_mode="update",
+                        sink=sinks.per_batch_writer(out_root), trigger=trigger,
+                        state_partitions=state_partitions,
+                        conf={**ROCKSDB_STATE, LATE_BY_CURRENT_WATERMARK: "false"})
 
 
-class LatenessMonitor:
-    """A ``foreachBatch`` function counting, per arrival file, the valid records
-    that a watermark of ``delay`` would drop from ``window``-long windows.
+def late_records(arrived: DataFrame, out_root: str) -> DataFrame:
+    """Per arrival file: its valid records, and those that the stream dropped as too late.
 
-    The watermark of a micro-batch is the latest event time of all earlier
-    batches minus the delay, as Spark computes it; a record is dropped when its
-    window ends at or before it. The latest time is recovered from the
-    monitor's own output, so a restarted job continues correctly.
+    ``arrived`` are the same records read as a batch, ``out_root`` is the output of
+    :func:`kept_records_stream`. A file of which nothing was kept counts too.
     """
-
-    def __init__(self, spark: SparkSession, out_root: str, window_s: int = 300,
-                 delay_s: int = 600):
-        self.spark = spark
-        self.out_root = out_root
-        self.window_s = window_s
-        self.delay_s = delay_s
-        self.max_epoch: int | None = None
-        self.recovered = False
-
-    def _recover(self, batch_id: int) -> None:
-        """Latest event time of the batches before ``batch_id`` that were written."""
-        schema = T.StructType(list(LATENESS.fields) + [T.StructField(sinks.BATCH_ID, T.LongType())])
-        self.max_epoch = None
-        if sinks.path_exists(self.spark, self.out_root):
-            prior = sinks.read_batches(self.spark, self.out_root, schema=schema)
-            row = (prior.where(F.col(sinks.BATCH_ID) < batch_id)
-                   .agg(F.max("max_epoch").alias("m")).first())
-            self.max_epoch = row["m"] if row else None
-        self.recovered = True
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.recovered:
-            self._recover(batch_id)
-        secs = F.unix_seconds("time")
-        window_end = (F.floor(secs / self.window_s) + 1) * self.window_s
-        if self.max_epoch is None:
-            dropped = F.lit(False)
-        else:
-            dropped = window_end <= F.lit(self.max_epoch - self.delay_s)
-        stats = (batch.groupBy("batch_no")
-                 .agg(F.count(F.lit(1)).alias("valid_rows"),
-                      F.count(F.when(dropped, F.lit(1))).alias("dropped_rows"),
-                      F.max(secs).alias("max_epoch"))
-                 .coalesce(1).persist())
-        try:
-            sinks.write_batch(stats, self.out_root, batch_id)
-            latest = stats.agg(F.max("max_epoch").alias("m")).first()["m"]
-        finally:
-            stats.unpersist()
-        if latest is not None:
-            self.max_epoch = latest if self.max_epoch is None else max(self.max_epoch, latest)
-
-
-def lateness_stream(records: DataFrame, out_root: str, checkpoint: str,
-                    window_s: int = 300, delay_s: int = 600,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Per arrival batch: valid records and those the watermark drops as too late."""
-    monitor = LatenessMonitor(records.sparkSession, out_root, window_s, delay_s)
-    return start_stream(records, checkpoint=checkpoint, sink=monitor, trigger=trigger)
+    kept = (sinks.last_updates(arrived.sparkSession, out_root, ["start", "batch_no"])
+            .groupBy(F.col("batch_no").alias("of")).agg(F.sum("kept").alias("kept")))
+    valid = arrived.groupBy("batch_no").agg(F.count(F.lit(1)).alias("valid_rows"))
+    return (valid.join(kept, F.col("batch_no").eqNullSafe(F.col("of")), "left")
+            .select("batch_no", "valid_rows",
+                    (F.col("valid_rows") - F.coalesce("kept", F.lit(0))).alias("dropped_rows")))
 
 
 # ------------------------------------------------------------------ quotes
@@ -257,7 +218,9 @@ def archive_quotes_stream(lines: DataFrame, archive_root: str, checkpoint: str,
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """All archived quotes with ``batch_id`` from their folder."""
+    """All archived quotes with ``batch_id`` from their folder; none if no batch had a valid one."""
+    if not sinks.path_exists(spark, archive_root):
+        return spark.createDataFrame([], ARCHIVED_QUOTE)
     return sinks.read_batches(spark, archive_root, "json", ARCHIVED_QUOTE)
 
 
@@ -304,9 +267,85 @@ def stream_stream_join(authors: DataFrame, books: DataFrame, out: str, checkpoin
                         state_partitions=state_partitions, conf=ROCKSDB_STATE)
 
 
+# ------------------------------------------------------------------ request monitoring
+
+
+def client_sessions_stream(log: DataFrame, out: str, checkpoint: str, gap: str = "30 minutes",
+                           delay: str = "10 minutes", trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Append each client's session once, when the watermark passes its end.
+
+    A session goes on while requests of one IP are at most ``gap`` apart, and ends
+    that long after its last one. Its state is dropped when it is emitted.
+    """
+    timed = (rl.timed_requests(log).where(F.col("ip").isNotNull()).select("ip", "time")
+             .withWatermark("time", delay))
+    last, first = F.unix_seconds(F.max("time")), F.unix_seconds(F.min("time"))
+    sessions = (timed.groupBy(F.session_window("time", gap).alias("w"), "ip")
+                .agg(F.count(F.lit(1)).alias("requests"), (last - first).alias("active_seconds"))
+                .select("ip", F.col("w.start").alias("start"), F.col("w.end").alias("end"),
+                        "requests", "active_seconds"))
+    return start_stream(sessions, checkpoint=checkpoint, output_mode="append", sink="parquet",
+                        path=out, trigger=trigger, state_partitions=state_partitions,
+                        conf={**ROCKSDB_STATE, LATE_BY_CURRENT_WATERMARK: "false"})
+
+
+def service_errors_stream(log: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
+                          window: str = "5 minutes", delay: str = "10 minutes",
+                          trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
+    """Append each service's requests and share of server errors per window, once it closes.
+
+    ``catalog`` (endpoint, service) is static; requests to other endpoints are left out.
+    """
+    known = (rl.timed_requests(log).select("endpoint", "status_code", "time")
+             .join(catalog.select("endpoint", "service"), "endpoint").withWatermark("time", delay))
+    errors = F.count(F.when(F.col("status_code").startswith("5"), 1))
+    per_window = (known.groupBy(F.window("time", window).alias("w"), "service")
+                  .agg(F.count(F.lit(1)).alias("requests"), errors.alias("errors"))
+                  .select("service", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "requests",
+                          "errors", (F.col("errors") / F.col("requests")).alias("error_share")))
+    return start_stream(per_window, checkpoint=checkpoint, output_mode="append", sink="parquet",
+                        path=out, trigger=trigger, state_partitions=state_partitions,
+                        conf={**ROCKSDB_STATE, LATE_BY_CURRENT_WATERMARK: "false"})
+
+
+# ------------------------------------------------------------------ traffic ingestion
+
+
+LANDED_TRAFFIC = "id string, domain string, count int, time timestamp, batch_no int, batch_id long, event_date date"
+SET_ASIDE = "value string, batch_no int, batch_id long"
+
+
+def ingest_traffic_stream(lines: DataFrame, landed_root: str, aside_root: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Land complete JSON traffic records by date, and set all other lines aside.
+
+    Both outputs have a folder per micro-batch, which a replayed batch overwrites; in
+    it, landed records are partitioned by ``event_date``, the UTC date of their time.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = tr.parse_traffic(batch.withColumn("raw", F.col("value"))).persist()
+        complete = (F.col("id").isNotNull() & F.col("domain").isNotNull()
+                    & F.col("count").isNotNull() & F.col("time").isNotNull())
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
+        try:
+            (parsed.where(complete).drop("raw").withColumn("event_date", day)
+             .write.mode("overwrite").partitionBy("event_date")
+             .parquet(sinks.batch_folder(landed_root, batch_id)))
+            sinks.write_batch(parsed.where(~complete).select(F.col("raw").alias("value"), "batch_no"),
+                              aside_root, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return start_stream(lines, checkpoint=checkpoint, sink=write, trigger=trigger)
+
+
 __all__ = [
-    "LatenessMonitor", "QuoteArchiver", "archive_quotes_stream", "books_with_authors", "forward",
-    "latency_stats_stream", "lateness_stream", "processing_time_chars", "quote_reports_stream",
+    "QuoteArchiver", "archive_quotes_stream", "books_with_authors", "client_sessions_stream",
+    "forward", "ingest_traffic_stream", "service_errors_stream",
+    "kept_records_stream", "late_records", "latency_stats_stream", "processing_time_chars",
+    "quote_reports_stream",
     "dedup_stream", "read_archive", "stream_static_join", "stream_stream_join", "tokenize_stream",
     "traffic_records", "window_totals_stream",
 ]

@@ -47,16 +47,35 @@ def per_batch_writer(root: str, transform: Callable[[DataFrame], DataFrame] | No
 
 def snapshot_writer(root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                     fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for complete mode: each trigger's full result
-    (optionally transformed) is written to its batch folder."""
-    return per_batch_writer(root, transform, fmt, skip_empty=False)
+    """A ``foreachBatch`` function for complete mode, which keeps the newest result.
+
+    Each trigger's full result (optionally transformed) is written to its batch
+    folder; then the folder that this writer wrote before is deleted.
+    """
+    write_result = per_batch_writer(root, transform, fmt)
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_result(batch, batch_id)
+        for old in written:
+            if old != batch_id:
+                fs, folder = _file_system(batch.sparkSession, batch_folder(root, old))
+                fs.delete(folder, True)
+        written[:] = [batch_id]
+
+    return write
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path`` (local, HDFS, object store), and the path for it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether ``path`` exists on its file system."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
@@ -69,10 +88,10 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
 
 
 def latest_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Rows of the highest batch folder under ``root`` (the last complete result)."""
-    df = read_batches(spark, root, fmt)
-    last = df.agg(F.max(BATCH_ID).alias("last"))
-    return df.join(F.broadcast(last), df[BATCH_ID] == last["last"]).drop("last", BATCH_ID)
+    """The last complete result under ``root``: the highest batch folder that was written to its end."""
+    fs, finished = _file_system(spark, f"{root.rstrip('/')}/{BATCH_ID}=*/_SUCCESS")
+    ids = [int(f.getPath().getParent().getName().partition("=")[2]) for f in fs.globStatus(finished)]
+    return spark.read.format(fmt).load(batch_folder(root, max(ids)))
 
 
 def last_updates(spark: SparkSession, root: str, keys: list[str],

@@ -97,3 +97,12 @@ def test_no_job_plan_evaluates_python(spark, data_root):
     for name, job in sorted(available_jobs().items()):
         plan = physical_plan(job(spark, small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_filters_do_not_parse_twice(spark, sf):
+    from streamlens.jobs import quotes, traffic
+
+    assert physical_plan(logs.client_sessions(spark, sf)).count("try_to_timestamp") <= 1
+    assert physical_plan(quotes.quotes_filter_volume(spark, sf)).count("split(value") <= \
+        physical_plan(quotes.parse_quotes(spark, sf)).count("split(value")
+    assert physical_plan(traffic.traffic_unique_hourly(spark, sf)).count("parseJson") <= 2  # with and without an id

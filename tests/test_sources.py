@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import Observation
 
+from streamlens.jobs import logs
 from streamlens.plans import physical_plan, uses
 from streamlens.sources import catalog, files
 
@@ -22,6 +23,24 @@ def test_csv_reader_declares_schema_and_counts_missing(spark, scratch):
     assert dropped.count() == 1
 
 
+def test_missing_fields_are_reported_beside_the_log(spark, scratch):
+    path, report = os.path.join(scratch, "log.csv"), os.path.join(scratch, "missing")
+    with open(path, "w") as fh:
+        fh.write("1.1.1.1,2026-03-02 00:00:01,GET,/users,200,61\n,2026-03-02 00:00:01,GET,,404,\n")
+    assert logs.access_log_files(spark, path, report).count() == 2
+    assert spark.read.json(report).select("rows", "null_ip", "null_endpoint", "null_method").first() == (2, 1, 1, 0)
+
+
+def test_raw_log_report_counts_lines_and_sets_bad_ones_aside(spark, scratch):
+    path, out = os.path.join(scratch, "raw.txt"), os.path.join(scratch, "report")
+    line = '1.1.1.1 | [2/Mar/2026:10:00:00] | "GET /a HTTP/1.1" | 200\n'
+    with open(path, "w") as fh:
+        fh.write(line * 3 + "broken\n" * 2 + "\n")
+    assert logs.raw_log_ip_report_files(spark, path, out).collect() == [("200", "GET", "1.1.1.1", 3)]
+    assert sorted(spark.read.parquet(f"{out}/quarantine").collect()) == [("", 1), ("broken", 2)]
+    assert spark.read.parquet(f"{out}/totals").collect() == [(6, 3)]
+
+
 def test_text_reader_keeps_whitespace(spark, scratch):
     path = os.path.join(scratch, "t.txt")
     lines = ["  lead", "tab\there", "", "café  ", "last"]

@@ -50,14 +50,18 @@ def test_append_mode_emits_only_closed_windows(spark, scratch):
     assert got == {"08:55": 2}
 
 
-def test_lateness_monitor_counts_dropped_rows(spark, scratch):
+def _late(spark, path, out):
+    arrived = spark.read.schema(schemas.with_batch_no(schemas.TRAFFIC_RECORD)).json(path)
+    arrived = tr.valid_records(arrived.withColumn("time", iso_utc_timestamp("time")))
+    return sorted(tuple(r) for r in sj.late_records(arrived, out).collect())
+
+
+def test_late_records_are_those_that_the_watermark_drops(spark, scratch):
     path = _traffic_dir(spark, scratch)
     out = os.path.join(scratch, "out")
-    await_completion(sj.lateness_stream(_records(spark, path), out, os.path.join(scratch, "ck"),
-                                        trigger=AVAILABLE_NOW), 300)
-    rows = sorted((r.batch_no, r.valid_rows, r.dropped_rows)
-                  for r in sinks.read_batches(spark, out).collect())
-    assert [d for _, _, d in rows] == [0, 0, 1, 1, 0, 0, 0, 0, 1]
+    await_completion(sj.kept_records_stream(_records(spark, path), out, os.path.join(scratch, "ck"),
+                                            trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    assert _late(spark, path, out) == [(k, 1, d) for k, d in enumerate([0, 0, 1, 1, 0, 0, 0, 0, 1])]
 
 
 def test_complete_mode_totals_equal_batch_result(spark, scratch):
@@ -235,16 +239,33 @@ def test_spark_refuses_outer_join_keeping_static_side(spark, scratch):
         raise AssertionError("Spark accepted a static-side outer join on a stream")
 
 
-def test_lateness_monitor_resumes_with_same_counts(spark, scratch):
+def test_late_records_after_a_restart(spark, scratch):
     path = _traffic_dir(spark, scratch)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
 
     def start(trigger):
-        return sj.lateness_stream(_records(spark, path), out, ck, trigger=trigger)
+        return sj.kept_records_stream(_records(spark, path), out, ck, trigger=trigger, state_partitions=2)
 
     _interrupted(start, 4)
-    rows = sorted((r.batch_no, r.dropped_rows) for r in sinks.read_batches(spark, out).collect())
-    assert [d for _, d in rows] == [0, 0, 1, 1, 0, 0, 0, 0, 1]
+    assert [d for *_, d in _late(spark, path, out)] == [0, 0, 1, 1, 0, 0, 0, 0, 1]
+
+
+def test_complete_mode_keeps_the_newest_result_after_a_restart(spark, scratch):
+    path = _traffic_dir(spark, scratch)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(trigger):
+        return sj.window_totals_stream(_records(spark, path), out, ck, "1 hour",
+                                       output_mode="complete", trigger=trigger, state_partitions=2)
+
+    _interrupted(start, 4)
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) <= 2  # one for each start
+    got = sorted((r.start.hour, r.total_count) for r in sinks.latest_snapshot(spark, out).collect())
+    assert got == [(8, 4), (9, 5)]
+
+
+def test_archive_without_valid_quotes_is_empty(spark, scratch):
+    assert sj.read_archive(spark, os.path.join(scratch, "never-written")).count() == 0
 
 
 def _brute_force_dedup(rows, delay_s):
@@ -282,3 +303,37 @@ def test_dedup_stream_matches_brute_force(spark, scratch):
     got = sorted((r.id, r.s) for r in spark.read.parquet(out)
                  .select("id", F.unix_seconds("time").alias("s")).collect())
     assert got == _brute_force_dedup(rows, 3600)
+
+
+def test_sessions_are_emitted_once_when_closed(spark, scratch):
+    # Made-up requests: one client comes back within the gap, one too late, one row without a client.
+    rows = [("a", "10:00:00", 0), ("a", "10:30:00", 0), ("b", "10:05:00", 0), (None, "10:00:00", 0),
+            ("b", "10:35:01", 1), ("a", "12:00:00", 2), ("a", "09:00:00", 3)]
+    path = arrivals(spark, [(ip, f"2026-03-02 {t}", k) for ip, t, k in rows],
+                    "ip string, timestamp string, batch_no int", os.path.join(scratch, "in"))
+    stream = src.json_dir_stream(spark, path, "ip string, timestamp string, batch_no int", 1)
+    out = os.path.join(scratch, "out")
+    await_completion(sj.client_sessions_stream(stream, out, os.path.join(scratch, "ck"),
+                                               trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    got = sorted((r.ip, r.start.strftime("%H:%M:%S"), r.end.strftime("%H:%M:%S"), r.requests, r.active_seconds)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("a", "10:00:00", "11:00:00", 2, 1800), ("b", "10:05:00", "10:35:00", 1, 0),
+                   ("b", "10:35:01", "11:05:01", 1, 0)]
+
+
+def test_ingest_lands_complete_records_and_keeps_all_others(spark, scratch):
+    # Made-up lines: complete, with white space, without a domain, with a count in quotes, two objects, no JSON.
+    good = '{"id": "1", "domain": "d", "count": 2, "time": "2026-03-02 23:59:59"}'
+    lines = [good, f" {good} ", good.replace('"domain": "d", ', ""), good.replace("2,", '"2",', 1), good + good, "x"]
+    path = arrivals(spark, [(v, k % 2) for k, v in enumerate(lines)], "value string, batch_no int",
+                    os.path.join(scratch, "in"), "text")
+    landed, aside = os.path.join(scratch, "landed"), os.path.join(scratch, "aside")
+
+    def start(trigger):
+        stream = src.text_dir_stream(spark, path, max_files_per_trigger=1)
+        return sj.ingest_traffic_stream(stream, landed, aside, os.path.join(scratch, "ck"), trigger)
+
+    _interrupted(start, 1)
+    rows = spark.read.schema(sj.LANDED_TRAFFIC).parquet(landed).collect()
+    assert [(r.id, r["count"], str(r.event_date)) for r in rows] == [("1", 2, "2026-03-02")] * 2
+    assert sorted(r.value for r in spark.read.schema(sj.SET_ASIDE).parquet(aside).collect()) == sorted(lines[2:])
