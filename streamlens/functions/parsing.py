@@ -51,6 +51,11 @@ def iso_utc_timestamp(c: str | Column) -> Column:
     return F.when(text.rlike(ISO_TIME_REGEX), parsed)
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def access_log_utc_timestamp(c: str | Column) -> Column:
     """Parse an access-log time ``d/MMM/yyyy:H:m:s`` as a UTC timestamp.
 

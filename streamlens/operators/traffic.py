@@ -9,10 +9,10 @@ functions take batch or streaming DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.parsing import integer_number, iso_utc_timestamp
+from streamlens.functions.parsing import integer_number, iso_utc_timestamp, utc_date
 
 
 def parse_traffic(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -113,6 +113,23 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     return with_id.unionByName(parsed.where(F.col("id").isNull()))
 
 
+def daily_domain_growth(records: DataFrame) -> DataFrame:
+    """Each domain's total per UTC date, its share of the date and its change from the day before.
+
+    Domains differ neither by outer spaces nor by the case of A-Z; records without one are skipped.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    domain = F.translate(F.trim("domain"), upper, upper.lower())
+    totals = (records.select(domain.alias("domain"), utc_date("time").alias("date"), "count").where("domain != ''")
+              .groupBy("domain", "date").agg(F.sum("count").alias("total_count")))
+    dates = totals.groupBy("date").agg(F.sum("total_count").alias("of_all"))
+    day_before = Window.partitionBy("domain").orderBy(F.unix_date("date")).rangeBetween(-1, -1)
+    previous = F.coalesce(F.sum("total_count").over(day_before), F.lit(0))
+    return (totals.withColumn("previous_count", previous).join(dates, "date")
+            .select("domain", "date", "total_count", F.try_divide("total_count", "of_all").alias("day_share"),
+                    "previous_count", (F.col("total_count") - F.col("previous_count")).alias("change")))
+
+
 def parse_timed_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """``time`` and ``count`` of two-field ``time,count`` lines; other columns are kept.
 

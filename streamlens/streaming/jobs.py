@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens import schemas
+from streamlens.functions.parsing import utc_date
 from streamlens.operators import quotes as q
 from streamlens.operators import request_log as rl
 from streamlens.operators import traffic as tr
@@ -328,9 +329,8 @@ def ingest_traffic_stream(lines: DataFrame, landed_root: str, aside_root: str, c
         parsed = tr.parse_traffic(batch.withColumn("raw", F.col("value"))).persist()
         complete = (F.col("id").isNotNull() & F.col("domain").isNotNull()
                     & F.col("count").isNotNull() & F.col("time").isNotNull())
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
         try:
-            (parsed.where(complete).drop("raw").withColumn("event_date", day)
+            (parsed.where(complete).drop("raw").withColumn("event_date", utc_date("time"))
              .write.mode("overwrite").partitionBy("event_date")
              .parquet(sinks.batch_folder(landed_root, batch_id)))
             sinks.write_batch(parsed.where(~complete).select(F.col("raw").alias("value"), "batch_no"),

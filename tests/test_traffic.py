@@ -72,3 +72,14 @@ def test_parser_takes_only_one_object_with_fields_of_the_right_type(spark):
     got = tr.parse_traffic(spark.createDataFrame(rows, "value string")).collect()
     assert got[0].id == "a" and got[0]["count"] == 5 and got[0].time is not None
     assert all(tuple(r) == (None,) * 4 for r in got[1:])
+
+
+def test_domain_growth_cleans_names_and_compares_calendar_days(spark):
+    day = lambda d: dt.datetime(2026, 3, d, 23, 59, 59)
+    # Made up for the test: one domain in two spellings, a gap of a day, and no domain at all.
+    rows = [(" X.example", 4, day(2)), ("x.example ", 1, day(3)), ("x.example", 2, day(3)), ("x.example", 5, day(5)),
+            ("y.example", 1, day(3)), ("  ", 9, day(3)), (None, 9, day(3)), ("z.example", 0, day(7))]
+    got = tr.daily_domain_growth(spark.createDataFrame(rows, "domain string, count int, time timestamp")).collect()
+    assert sorted((r.domain, r.date.day, *r[2:]) for r in got) == [
+        ("x.example", 2, 4, 1.0, 0, 4), ("x.example", 3, 3, 0.75, 4, -1), ("x.example", 5, 5, 1.0, 0, 5),
+        ("y.example", 3, 1, 0.25, 0, 1), ("z.example", 7, 0, None, 0, 0)]
