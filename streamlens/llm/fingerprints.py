@@ -57,9 +57,9 @@ def containment_of(a: str, b: str) -> float:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column; that of a null text is that of an empty one."""
 
-    @F.pandas_udf("string")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode(s) for s in shingle_sets(pa.array(texts, pa.large_string(), from_pandas=True), WIDTH)])
+    @F.arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([encode(s) for s in shingle_sets(texts, WIDTH)], pa.string())
 
     return of(text)
 

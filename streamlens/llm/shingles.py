@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
