@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by NN-descent on a graph of nearest neighbours.
 
 The graph starts from random-projection neighbourhoods and is refined by joins
-of neighbours with their neighbours, until brute force over a sample of queries
-finds no link that it misses. Where a vector's list is full of links, the list is
-enlarged to all of its component, so that links are counted in full.
+of neighbours with their neighbours. A vector whose list is full of links may have
+more, so its list is enlarged to all of its component and the nearest vectors
+outside. This goes on until no component grows and brute force over a sample of
+queries finds no link missed; if it still does, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from streamlens.llm.groups import components, whole_groups
 from streamlens.session import checkpoint_root
 
-#: Neighbours kept per vector, random projections to start from, and vectors compared at once there.
+#: Neighbours kept per vector, and as many outside its component; random projections to start from, and vectors compared at once there.
 NEIGHBOURS, PROJECTIONS, RUN = 8, 6, 256
-#: Queries of the recall audit, the recall asked for, and rounds of refinement at most.
+#: Queries of the recall audit, the recall asked for, and rounds after which all vectors are compared if it isn't reached.
 QUERIES, RECALL, ROUNDS = 256, 0.999, 6
 #: Vectors of a component that one task compares at once.
 PART = 4096
@@ -53,60 +54,97 @@ def _batch(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names.split())
 
 
-def _nearest(v: np.ndarray, names: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's nearest others among ``v`` with their cosines."""
+def _nearest(v: np.ndarray, names: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's nearest others among ``v``, and its nearest of other components, with their cosines."""
     cosines = v @ v.T
     np.fill_diagonal(cosines, -2)
-    k = min(most, len(v) - 1)
-    best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    return np.repeat(names, k), names[best].ravel(), np.take_along_axis(cosines, best, axis=1).ravel()
+    k, found = min(NEIGHBOURS, len(v) - 1), []
+    for _ in range(2):
+        best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+        near = np.take_along_axis(cosines, best, axis=1)
+        x, y = np.nonzero(near > -2)
+        found.append((names[x], names[best[x, y]], near[x, y]))
+        cosines[roots[:, None] == roots] = -2
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _start(vectors: DataFrame, size: int) -> DataFrame:
+def _start(vectors: DataFrame, size: int, seed: int) -> DataFrame:
     """First neighbours: those beside a vector when all are sorted by the signs of random projections."""
-    planes = np.random.default_rng(7).standard_normal((PROJECTIONS, 31, size))
+    planes = np.random.default_rng(seed).standard_normal((PROJECTIONS, 31, size))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = _matrix(batch.column("v"))
             for tree, plane in enumerate(planes):
                 codes = ((v @ plane.T > 0) @ (1 << np.arange(30, -1, -1))) | (tree << 31)
-                yield _batch("code name v", codes.astype(np.int64), batch.column("name"), batch.column("v"))
+                yield _batch("code name root v", codes.astype(np.int64), batch.column("name"), batch.column("root"), batch.column("v"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, RUN):
                 part = batch.slice(at, RUN)
                 if part.num_rows > 1:
-                    yield _batch("a b cosine", *_nearest(_matrix(part.column("v")), part.column("name").to_numpy(), NEIGHBOURS))
+                    yield _batch("a b cosine", *_nearest(_matrix(part.column("v")), part.column("name").to_numpy(), part.column("root").to_numpy()))
 
-    coded = vectors.select("name", "v").mapInArrow(code, "code long, name long, v binary")
+    coded = vectors.select("name", "root", "v").mapInArrow(code, "code long, name long, root long, v binary")
     # The name parts vectors of one code, however many there are.
     return coded.repartitionByRange("code", "name").sortWithinPartitions("code", "name").mapInArrow(link, "a long, b long, cosine double")
 
 
-def _best(links: DataFrame) -> DataFrame:
-    """The NEIGHBOURS nearest neighbours of every vector."""
+def _best(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The NEIGHBOURS nearest neighbours of every vector, and as many outside its component in ``found``."""
     kept = links.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    near = F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS)
-    return kept.groupBy("a").agg(near.alias("near")).select("a", F.inline("near")).select("a", "b", "cosine")
+    outside = F.col("of_a") != F.col("of_b")
+    near = lambda rows: F.slice(F.sort_array(F.collect_list(rows), asc=False), 1, NEIGHBOURS)
+    pair = F.struct("cosine", "b")
+    lists = _with_roots(kept, found).groupBy("a").agg(F.array_union(near(pair), near(F.when(outside, pair))).alias("near"))
+    return lists.select("a", F.inline("near")).select("a", "b", "cosine")
 
 
-def _refine(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def _with_roots(links: DataFrame, found: DataFrame) -> DataFrame:
+    """``links`` with the components of both ends, ``of_a`` and ``of_b``."""
+    for c in "ab":
+        links = links.join(found.select(F.col("node").alias(c), F.col("root").alias(f"of_{c}")), c, "left").withColumn(f"of_{c}", F.coalesce(f"of_{c}", c))
+    return links
+
+
+def _refine(graph: DataFrame, vectors: DataFrame, found: DataFrame) -> DataFrame:
     """Compares every vector's neighbours, in both directions, with each other."""
     back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
-    both = _best(back).unionByName(graph).select("a", "b").unionByName(graph.select("a", F.col("a").alias("b"))).distinct()
+    both = _best(back, found).unionByName(graph).select("a", "b").unionByName(graph.select("a", F.col("a").alias("b"))).distinct()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "a"):
-            v, names = _matrix(table["v"]), table["b"].to_numpy()
-            found = [_nearest(v[a:b], names[a:b], NEIGHBOURS) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
-            if found:
-                yield _batch("a b cosine", *map(np.concatenate, zip(*found)))
+            v, names, roots = _matrix(table["v"]), table["b"].to_numpy(), table["root"].to_numpy()
+            near = [_nearest(v[a:b], names[a:b], roots[a:b]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+            if near:
+                yield _batch("a b cosine", *map(np.concatenate, zip(*near)))
 
-    rows = both.join(vectors.select(F.col("name").alias("b"), "v"), "b").select("a", "b", "v")
+    rows = both.join(vectors.select(F.col("name").alias("b"), "root", "v"), "b").select("a", "b", "root", "v")
     joined = rows.repartition("a").sortWithinPartitions("a").mapInArrow(link, "a long, b long, cosine double")
-    return _best(graph.unionByName(joined))
+    return _best(graph.unionByName(joined), found)
+
+
+def _links_between(vectors: DataFrame, least: float, part: int) -> DataFrame:
+    """Links (a, b) between the components of ``vectors`` (name, root, v), by comparing all of them.
+
+    Each task compares two blocks of about ``part`` vectors.
+    """
+    blocks = math.ceil(vectors.count() / part)
+    own, other = F.pmod(F.xxhash64("name", F.lit(3)), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = vectors.select("root", "v", own.alias("own"), other.alias("other"))
+    dealt = dealt.select((F.least("own", "other") * blocks + F.greatest("own", "other")).cast("long").alias("pair"), "own", "root", "v")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "pair"):
+            v, roots, block, pair = _matrix(table["v"]), table["root"].to_numpy(), table["own"].to_numpy(), table["pair"].to_numpy()
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                x, y = (a + np.flatnonzero(block[a:b] == k) for k in divmod(pair[a], blocks))
+                for at in range(0, len(x), RUN):
+                    i, j = np.nonzero((v[x[at:at + RUN]] @ v[y].T >= least) & (roots[x[at:at + RUN], None] != roots[y]))
+                    yield _batch("a b", *np.unique([roots[x[at:at + RUN]][i], roots[y][j]], axis=1))
+
+    return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long").distinct()
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float, queries: int = QUERIES) -> float:
@@ -124,9 +162,27 @@ def recall(vectors: DataFrame, found: DataFrame, least: float, queries: int = QU
             yield _batch("a b", own[x][other], names[y][other])
 
     true = vectors.select("name", "v").mapInArrow(ask, "a long, b long")
-    for c in "ab":
-        true = true.join(found.select(F.col("node").alias(c), F.col("root").alias(f"of_{c}")), c, "left").withColumn(f"of_{c}", F.coalesce(f"of_{c}", c))
-    return true.agg(F.avg(F.when(F.col("of_a") == F.col("of_b"), 1.0).otherwise(0.0))).first()[0] or 1.0 if not true.isEmpty() else 1.0
+    share = _with_roots(true, found).agg(F.avg(F.when(F.col("of_a") == F.col("of_b"), 1.0).otherwise(0.0))).first()[0]
+    return 1.0 if share is None else share  # null where the sample has no links
+
+
+def _components(vectors: DataFrame, least: float, part: int) -> DataFrame:
+    """``node`` and ``root`` of the components that links between ``vectors`` (name, v) make."""
+    size = len(vectors.select("v").first().v) // 8
+    found, graph = vectors.select(F.col("name").alias("node"), F.col("name").alias("root")), None
+    joined = turn = missed = 0
+    grouped = lambda: vectors.select("name", "v").join(found.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    while missed < ROUNDS:
+        own, new = grouped(), _start(grouped(), size, 7 + turn)
+        graph = _best(new if graph is None else graph.unionByName(new), found).checkpoint()
+        graph = _refine(graph, own, found).checkpoint()
+        found = components(graph.where(F.col("cosine") >= least).select("a", "b").unionByName(found.toDF("a", "b")))
+        before, joined, turn = joined, found.count(), turn + 1
+        if joined == before:  # no list holds a link that leads out of its component
+            if recall(vectors, found, least) >= RECALL:
+                return found
+            missed += 1
+    return components(found.toDF("a", "b").unionByName(_links_between(grouped(), least, part)))
 
 
 def _count_links(members: DataFrame, least: float, part: int) -> DataFrame:
@@ -202,16 +258,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, part: int = PART) -> D
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(scale, "vec_id long, v binary")
     rows = rows.withColumn("name", F.when(F.col("v").isNotNull(), F.xxhash64("v"))).checkpoint()
     distinct = rows.where("v is not null").groupBy("name").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")).checkpoint()
-    first = distinct.select("v").first()
-    if first is None:
+    if distinct.isEmpty():
         found = distinct.select(F.col("name").alias("node"), F.col("name").alias("root"))
     else:
-        graph = _best(_start(distinct, len(first.v) // 8)).checkpoint()
-        for _ in range(ROUNDS):
-            graph = _refine(graph, distinct).checkpoint()
-            found = components(graph.where(F.col("cosine") >= least).select("a", "b"))
-            if recall(distinct, found, least) >= RECALL:
-                break
+        found = _components(distinct, least, part)
     members = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct()).distinct().withColumnRenamed("node", "name").join(distinct, "name").checkpoint()
     ids = members.groupBy("root").agg(F.min("vec_id").alias("least_id"))
     linked = members.select("name", "root").join(ids, "root").join(_count_links(members.select("name", "root", "copies", "v"), least, part), "name")
