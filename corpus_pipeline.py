@@ -37,7 +37,7 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with evened-out sources, languages and topics."""
-    return mix(docs, queries.MIX_TARGETS).select(docs.columns)
+    return mix(docs, queries.MIX_TARGETS, share=queries.MIX_SHARE).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Sampling documents so that their tokens follow target shares by source, language and topic.
 
 The token counts of all combinations are raked: scaled to each target in turn
-until every marginal fits. A document is then kept with its combination's probability.
+until every marginal fits. A document is then kept with its combination's probability,
+which a token budget sets.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -91,21 +93,42 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], t
     return cells.drop("_before", *(f"_{d}" for d in targets))
 
 
-def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], seed: int = 0) -> DataFrame:
+def keep_probabilities(cells: DataFrame, share: float) -> DataFrame:
+    """Raked ``cells`` with ``keep_probability``, so that ``share`` of all tokens is kept, and ``short``.
+
+    Combinations too scarce for their part of the budget are kept whole and the
+    others fill it up. ``short`` is how many tokens a combination lacks of its part.
+    """
+    cells = cells.withColumn("ratio", F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0)))
+    budget = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    scale, whole = 0.0, -1
+    while True:
+        scarce = F.col("ratio") * scale >= 1
+        count, held, rest = cells.agg(F.count_if(scarce), F.sum(F.when(scarce, F.col("tokens"))), F.sum(F.when(~scarce, F.col("weight")))).first()
+        if count == whole or not rest:
+            break
+        scale, whole = (budget - (held or 0)) / rest, count
+    wanted = F.col("ratio") * scale
+    return cells.withColumn("keep_probability", F.least(F.lit(1.0), wanted)).withColumn("short", F.greatest(F.lit(0.0), wanted - 1) * F.col("tokens"))
+
+
+def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], seed: int = 0, share: float = 0.5) -> DataFrame:
     """A sample of ``docs`` whose tokens follow ``targets`` by ``source``, ``lang`` and ``topic``.
 
-    Adds ``keep_probability``. The combination that is scarcest against its target
-    is kept whole, and every other in proportion. The draw depends on the seed, the
-    id and the text alone. Nulls are a value of their own; empty texts count one token.
+    Adds ``keep_probability``. The sample has about ``share`` of all tokens. Combinations
+    that are too scarce for their target are kept whole, and the log says how many
+    tokens they lack. The draw depends on the seed, the id and the text alone. Nulls
+    are a value of their own; empty texts count one token.
     """
     dims = ["source", "lang", "topic"]
     docs = docs.withColumn("topic", topic(fit_topics(docs)))
     tokens = F.ceil((F.coalesce(F.length("text"), F.lit(0)) + 1) / 4)
     cells = docs.groupBy(*dims).agg(F.sum(tokens).alias("tokens"))
     checkpoint_root(docs.sparkSession)
-    cells = rake(cells.checkpoint(), targets).withColumn("ratio", F.try_divide("weight", "tokens"))
-    top = cells.agg(F.max("ratio")).first()[0] or 1.0
-    odds = cells.select(*(F.col(d).alias(f"_{d}") for d in dims), (F.col("ratio") / top).alias("keep_probability"))
+    cells = keep_probabilities(rake(cells.checkpoint(), targets), share)
+    short, scarce = cells.agg(F.sum("short"), F.count_if(F.col("short") > 0)).first()
+    logging.getLogger(__name__).info("%d scarce combinations lack %d tokens of their targets", scarce, short or 0)
+    odds = cells.select(*(F.col(d).alias(f"_{d}") for d in dims), "keep_probability")
     same = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in dims]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**40)) / 2**40
     return (docs.drop("keep_probability").join(odds, same[0] & same[1] & same[2]).where(draw < F.col("keep_probability"))

@@ -20,6 +20,8 @@ URL_RULES = [prefix_rule("org", "/", "allow"), prefix_rule("example.org", "/es/"
              prefix_rule("com", "/fr/", "allow"), prefix_rule("com", "/de/", "block")]
 #: Exponents that even out the shares of tokens: sources most, topics least.
 MIX_TARGETS = {"source": 0.8, "lang": 0.9, "topic": 0.95}
+#: The mixture's token budget, as a share of all tokens.
+MIX_SHARE = 0.5
 #: A document at or above this probability counts as toxic.
 TOXIC_FROM = 0.3
 #: Keys the surrogates; a deployment sets its own, or surrogates could be traced back.
@@ -41,7 +43,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of the documents with evened-out sources, languages and topics."""
-    return mix(_read(spark, data_dir, "documents"), MIX_TARGETS)
+    return mix(_read(spark, data_dir, "documents"), MIX_TARGETS, share=MIX_SHARE)
 
 
 def held_out() -> Column:
