@@ -8,7 +8,7 @@ which a token budget sets.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from streamlens.llm.shingles import shingle_sets
 from streamlens.session import checkpoint_root
 
-#: Size of a text's vocabulary profile, of the sample that topics are fitted on, and number of topics.
-PROFILE, SAMPLE, TOPICS = 128, 2000, 6
+#: Size of a text's vocabulary profile, number of topics, and steps of k-means at most.
+PROFILE, TOPICS, STEPS = 128, 6, 20
 
 
 def _profiles(texts: pd.Series) -> np.ndarray:
@@ -30,23 +30,55 @@ def _profiles(texts: pd.Series) -> np.ndarray:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
 
 
+def _means(profiles: DataFrame, label: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Mean vector per label; ``label`` turns languages and profiles into labels and the vectors to average."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            if batch.num_rows:
+                labels, x = label(np.array(batch.column("lang").to_pylist()), _unpacked(batch.column("x")))
+                for k in np.unique(labels):
+                    own = x[labels == k]
+                    sums[str(k)] = sums.get(str(k), 0) + np.append(own.sum(axis=0), len(own))
+        for k, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k] * len(total)), pa.array(np.arange(len(total))), pa.array(total)], ["label", "at", "total"])
+
+    rows = profiles.mapInArrow(add, "label string, at long, total double").groupBy("label", "at").agg(F.sum("total").alias("total"))
+    totals = {}
+    for r in rows.collect():
+        totals.setdefault(r.label, np.zeros(PROFILE + 1))[r["at"]] = r.total
+    return {k: t[:-1] / t[-1] for k, t in totals.items()}
+
+
+def _unpacked(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), np.float16).reshape(-1, PROFILE).astype(float)
+
+
 def fit_topics(docs: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Mean profile per language, and topic centres around it, by k-means.
+    """Mean profile per language, and topic centres around it, by k-means over all documents."""
+    checkpoint_root(docs.sparkSession)
 
-    Fitted on SAMPLE documents, those with the lowest hash, whatever the corpus's size.
-    """
-    profile = F.pandas_udf(lambda texts: pd.Series(list(_profiles(texts))), "array<double>")
-    sample = docs.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(SAMPLE)
-    rows = sample.select(F.coalesce("lang", F.lit("")).alias("lang"), profile("text").alias("x")).collect()
-    if not rows:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _profiles(batch.column("text").to_pandas()).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("draw"), pa.array([row.tobytes() for row in x], pa.binary())], ["lang", "draw", "x"])
+
+    rows = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64("doc_id", "text").alias("draw"), "text")
+    rows = rows.mapInArrow(profile, "lang string, draw long, x binary").checkpoint()
+    means = _means(rows, lambda langs, x: (langs, x))
+    if not means:
         return {}, np.zeros((1, PROFILE))
-    x, lang = np.array([r.x for r in rows]), np.array([r.lang for r in rows])
-    means = {k: x[lang == k].mean(axis=0) for k in sorted(set(lang))}
-    x = x - np.array([means[k] for k in lang])
-    centres = x[np.random.default_rng(0).permutation(len(x))[:TOPICS]]
-    for _ in range(20):
-        nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.array([x[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+    around = lambda langs, x: x - np.array([means[k] for k in langs])
+    first = rows.orderBy("draw", "lang", "x").limit(TOPICS).collect()
+    centres = around([r.lang for r in first], _unpacked(pa.array([bytes(r.x) for r in first])))
+    for _ in range(STEPS):
+        def nearest(langs: np.ndarray, x: np.ndarray, centres: np.ndarray = centres) -> tuple[np.ndarray, np.ndarray]:
+            x = around(langs, x)
+            return (x @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1), x
+        found = _means(rows, nearest)
+        before, centres = centres, np.array([found.get(str(k), c) for k, c in enumerate(centres)])
+        if np.allclose(before, centres, atol=1e-6):
+            break
     return means, centres
 
 
