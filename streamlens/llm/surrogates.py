@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LABELS = ["password", "passwd", "secret", "token", "api_key"]
+LABELS = ["password", "passwd", "secret", "token", "api_?key"]
 TITLES = ["Mr", "Mrs", "Ms", "Herr", "Frau", "Señor", "Señora", "Monsieur", "Madame", "Господин", "Госпожа"]
 #: Given names by gender and script; a name is exchanged for another of its own list.
 GIVEN_NAMES = [
@@ -25,16 +25,19 @@ _WORD = r"\p{Lu}[\p{L}'’-]+"
 _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.%+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": rf"(?:{'|'.join(LABELS)})\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"',;]{{6,}}",
+    "secret": rf"(?i:(?:[a-z0-9]+_)*(?:{'|'.join(LABELS)}))\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"',;]{{6,}}",
     "key": r"AKIA[0-9A-Z]{16}\b",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}\b",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b|(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}\b",
     "card": r"\d(?:[ -]?\d){12,18}\b",
     "name": rf"(?:(?:{'|'.join(TITLES)})\.? {_WORD}(?: {_WORD})?|(?:{_GIVEN}) {_WORD})",
 }
 #: An entity begins where a word could; this is tested first, as it rules out most places.
-ENTITY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
+_START = r"(?<![\p{L}\p{N}_])"
+ENTITY = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
+#: What may follow a surname in its word.
+_ENDING = "(?:['’]s?|-)$"
 
 DIGITS = "0123456789"
 PLAIN = [DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
@@ -118,7 +121,20 @@ def _name(name: Column, key: str) -> Column:
         swaps |= {n: names[(i + by) % len(names)] for i, n in enumerate(names)}
     given = F.create_map(*(F.lit(x) for pair in swaps.items() for x in pair))
     return F.array_join(F.transform(F.split(name, " "), lambda w: F.when(F.rtrim(w, F.lit(".")).isin(TITLES), w)
-                                    .otherwise(F.coalesce(F.try_element_at(given, w), permute(w, key, F.array(*map(F.lit, SPOKEN)))))), " ")
+                                    .otherwise(F.coalesce(F.try_element_at(given, w), _surname(w, key)))), " ")
+
+
+def _surname(word: Column, key: str) -> Column:
+    stem = F.regexp_replace(word, _ENDING, "")
+    return F.concat(permute(stem, key, F.array(*map(F.lit, SPOKEN))), F.regexp_extract(word, _ENDING, 0))
+
+
+def surnames(text: Column) -> Column:
+    """The distinct surnames that a text gives with a title or a given name."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_START + PATTERNS["name"]), F.lit(0)), lambda n: F.split(n, " ")))
+    known = [*TITLES, *(n for names in GIVEN_NAMES for n in names)]
+    stems = F.transform(F.filter(words, lambda w: ~F.rtrim(w, F.lit(".")).isin(known)), lambda w: F.regexp_replace(w, _ENDING, ""))
+    return F.array_distinct(F.filter(stems, lambda w: F.length(w) > 1))
 
 
 def may_hold_entity(text: Column) -> Column:
@@ -131,7 +147,7 @@ def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one detected entity."""
     is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
     # What stays in front of and behind the part that is exchanged.
-    front = (F.when(is_a("email") | is_a("ssn"), "").when(is_a("key"), "AKIA").when(is_a("phone"), F.regexp_extract(entity, r"^(\+1|\+\d\d?|)", 1))
+    front = (F.when(is_a("email") | is_a("ssn"), "").when(is_a("key"), "AKIA").when(is_a("phone"), F.regexp_extract(entity, r"^(\+1|\+\d\d?|1(?=[ .-])|)", 1))
              .otherwise(F.regexp_extract(entity, r"^(\w+\s*[=:]\s*[\"']?)", 1)))
     back = F.when(is_a("email"), F.regexp_extract(entity, r"(\.[\w-]+)$", 1)).otherwise("")
 
@@ -150,11 +166,19 @@ def entities(text: Column) -> Column:
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with every entity in column ``text`` replaced; all else, nulls included, stays as it is."""
+    """``docs`` with every entity in column ``text`` replaced; all else, nulls included, stays as it is.
+
+    A surname found in a text is replaced wherever the text has it, also on its own.
+    """
     whole = F.col(text)
-    pieces = F.zip_with(F.split(whole, ENTITY), F.regexp_extract_all(whole, F.lit(ENTITY), F.lit(0)),
-                        lambda kept, found: F.concat(kept, F.when(found.isNull(), "").otherwise(surrogate(found, key))))
-    return docs.withColumn(text, F.when(may_hold_entity(whole), F.array_join(pieces, "")).otherwise(whole))
+
+    def replaced(own: Column) -> Column:
+        alone = F.concat(F.lit(f"{ENTITY}|{_START}(?:"), F.array_join(own, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+        new = lambda found: F.when(found.isNull(), "").when(F.array_contains(own, found), _surname(found, key)).otherwise(surrogate(found, key))
+        pieces = lambda pattern: F.zip_with(F.split(whole, pattern), F.regexp_extract_all(whole, pattern, F.lit(0)), lambda kept, found: F.concat(kept, new(found)))
+        return F.array_join(_let(F.when(F.size(own) > 0, alone).otherwise(ENTITY), pieces), "")
+
+    return docs.withColumn(text, F.when(may_hold_entity(whole), _let(surnames(whole), replaced)).otherwise(whole))
 
 
 def shared_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
