@@ -182,13 +182,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, node_lim
     links = _confirmed_links(with_text(named).select(part, "name", "text", F.lit(True).alias("asked")), width, percent).checkpoint()
     linked = components(links)
     if not groups.where("parts > 1").isEmpty():
-        # Every text outside its group's largest component so far asks all parts of the group.
+        # Every text outside its group's largest component so far asks all parts of the group; a task compares one block of them with one part.
         wide = groups.where("parts > 1").join(linked.select(F.col("node").alias("name"), F.col("root").alias("own")), "name", "left").withColumn("own", F.coalesce("own", "name"))
         main = wide.groupBy("root", "own").count().groupBy("root").agg(F.max_by("own", F.struct("count", "own")).alias("main"))
         wide = wide.join(main, "root").withColumnRenamed("doc_id", "of").checkpoint()
-        asking = wide.where("own != main").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        asked = wide.where("own = main").select(*wide.columns)
+        asking = wide.where("own != main")
+        blocks = asking.groupBy("root").agg(F.ceil(F.sum("n_shingles") / group_limit).alias("blocks"))
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        asking = asking.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("name", F.lit(2)), F.col("blocks"))).withColumn("at", every("parts"))
+        asked = wide.join(blocks, "root").withColumn("block", every("blocks"))
         rows = with_text(asking.withColumn("asked", F.lit(True)).unionByName(asked.withColumn("asked", F.lit(False))))
+        part = F.xxhash64("root", "at", "block").alias("part")
         linked = components(links.unionByName(_confirmed_links(rows.select(part, "name", "text", "asked"), width, percent)))
     named = texts.select("name", "doc_id").join(linked.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
