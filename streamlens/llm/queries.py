@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.llm.languages import fit_languages, language
 from streamlens.llm.mixing import mix
 from streamlens.llm.near_texts import near_duplicates
 from streamlens.llm.near_vectors import near_vectors
 from streamlens.llm.packing import pack
+from streamlens.llm.resampling import resample
 from streamlens.llm.surrogates import replace_entities
 from streamlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from streamlens.llm.unigram_counts import with_piece_count
@@ -86,3 +88,17 @@ def anonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' tokens placed in sequences of 2048."""
     return pack(_read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), room=2048, end_id=0)
+
+
+def resembling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model learnt from two thirds of them."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
