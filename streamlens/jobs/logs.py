@@ -16,6 +16,9 @@ from streamlens.sources import files
 _ISO_TS = ("CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}') "
            "THEN try_strptime(replace(timestamp, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
 
+# DuckDB: the structured log with its valid times, other rows left out.
+TIMED_SQL = f"SELECT * FROM (SELECT * EXCLUDE (timestamp), {_ISO_TS} AS time FROM request_log) WHERE time IS NOT NULL"
+
 # DuckDB: raw access-log lines split into their fields, malformed ones flagged.
 RAW_FIELDS_SQL = r"""
 WITH split AS (
