@@ -32,8 +32,9 @@ ACCESS_TIME_REGEX = (r"^\d{1,2}/(" + "|".join(MONTH_ABBREVIATIONS)
 QUOTE_DATE_REGEX = r"^\d{4}\.\d{1,2}\.\d{1,2}$"
 
 # Plain decimal numbers (prices) and integers (volumes) as written in quote files.
-DECIMAL_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-INTEGER_REGEX = r"^[+-]?\d+$"
+# Unlike $, \z doesn't allow a line end after the number.
+DECIMAL_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+INTEGER_REGEX = r"^[+-]?\d+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -104,7 +104,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: str,
     then ``small``'s other columns.
     """
     keep = [c for c in (small_columns or small.columns) if c != key]
-    hot = hot_keys(big, key, rows_per_task).withColumnRenamed("salts", "_salts")
+    # One row per ``rows_per_task`` rows at most, so the list can be broadcast.
+    hot = F.broadcast(hot_keys(big, key, rows_per_task).withColumnRenamed("salts", "_salts"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     salted_big = (big.join(hot, key, "left")
                   .withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts).cast("int"))

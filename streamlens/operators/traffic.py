@@ -98,19 +98,21 @@ def duplicate_report(feed: DataFrame, value_col: str = "value") -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def first_deliveries(parsed: DataFrame) -> DataFrame:
+def earliest_by_id(parsed: DataFrame) -> DataFrame:
     """Each record id once: the copy from the earliest file (then smallest text).
 
-    ``parsed`` carries ``id``, ``batch_no`` and the record text as ``raw``.
-    Records without an id cannot be matched and are all kept. Copies are
-    reduced per id with ``min_by``, a grouped aggregate combined map-side.
+    ``parsed`` carries ``id`` (never null), ``batch_no`` and the record text as ``raw``.
+    Copies are reduced per id with ``min_by``, a grouped aggregate combined map-side.
     """
-    order = F.struct("batch_no", "raw")
     payload = F.struct(*[c for c in parsed.columns if c != "id"])
-    with_id = (parsed.where(F.col("id").isNotNull())
-               .groupBy("id").agg(F.min_by(payload, order).alias("r"))
-               .select("id", "r.*"))
-    return with_id.unionByName(parsed.where(F.col("id").isNull()))
+    return (parsed.groupBy("id").agg(F.min_by(payload, F.struct("batch_no", "raw")).alias("r"))
+            .select("id", "r.*"))
+
+
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """:func:`earliest_by_id`, and all records without an id, which cannot be matched."""
+    return (earliest_by_id(parsed.where(F.col("id").isNotNull()))
+            .unionByName(parsed.where(F.col("id").isNull())))
 
 
 def daily_domain_growth(records: DataFrame) -> DataFrame:

@@ -68,5 +68,6 @@ def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
     salted = j.salted_join(big, small, "uid", "tid", rows_per_task=125)
     plan = physical_plan(salted)
     assert uses(plan, "SortMergeJoin") and "_salt" in plan
+    assert uses(plan, "BroadcastHashJoin")  # the list of hot keys
     plain = big.join(small, "uid").select("tid", "uid", "login")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))

@@ -47,6 +47,9 @@ def test_numbers_and_dates(spark):
     assert _one(spark, p.decimal_number, "") is None
     assert _one(spark, p.decimal_number, "NaN") is None
     assert _one(spark, p.integer_number, "1000000") == 1_000_000
+    for end in ("\r", "\n", "\r\n"):
+        assert _one(spark, p.integer_number, "1000" + end) is None
+        assert _one(spark, p.decimal_number, "1.5" + end) is None
     assert _one(spark, p.integer_number, "null") is None
     assert _one(spark, p.integer_number, "99999999999999999999") is None
     assert _one(spark, p.quote_date, "2026.1.5") == dt.date(2026, 1, 5)
