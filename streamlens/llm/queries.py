@@ -14,7 +14,7 @@ from streamlens.llm.near_vectors import near_vectors
 from streamlens.llm.packing import pack
 from streamlens.llm.resampling import resample
 from streamlens.llm.surrogates import replace_entities
-from streamlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from streamlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, toxicity
 from streamlens.llm.unigram_counts import with_piece_count
 from streamlens.llm.url_rules import judge_urls, prefix_rule
 
@@ -54,9 +54,9 @@ def held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model learnt from all labelled documents that aren't held out."""
-    labels = _read(spark, data_dir, "labels").select("doc_id", "toxic")
-    return fit_toxicity(_read(spark, data_dir, "documents").select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    """A model learnt from labelled documents that aren't held out."""
+    labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    return fit_toxicity(labelled_sample(_read(spark, data_dir, "documents").select("doc_id", "text"), labels))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

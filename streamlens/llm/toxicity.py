@@ -7,7 +7,10 @@ against the extreme scores that clean text reaches by chance, and summed up.
 
 from __future__ import annotations
 
+import functools
 import math
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,57 +23,78 @@ from pyspark.sql import functions as F
 from streamlens.llm.shingles import runs, shingle_sets, utf8
 from streamlens.session import checkpoint_root
 
-#: A word's stem is its first bytes: inflected forms share it.
-STEM_BYTES = 5
-#: Prior count of every stem in either class, least z-score and greatest number of scored stems.
-PRIOR, LEAST_Z, STEMS = 0.5, 2.7, 50_000
+#: A word's stem is its first characters: inflected forms share it.
+STEM = 5
+#: Prior count of every stem in either class, and least z-score of a scored stem.
+PRIOR, LEAST_Z = 0.5, 3.1
 #: Share of scored stems in a toxic passage; all other words lower a stretch's score by it.
 DENSITY = 0.05
+#: Labelled documents that a model learns from, about and at most.
+LEARNT = 20_000
+#: Scripts without spaces: each of their characters begins a stem, together with the next one.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)]
+
+
+@functools.cache
+def _kinds() -> np.ndarray:
+    """Per character: 0 no letter, 1 letter or mark of a word, 2 the same in a script without spaces."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x323B0)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 2
+    return kinds
 
 
 def stems(texts: pd.Series):
     """Per text, the stems of its words (letters only, in lower case) as numbers, in order."""
     data, at = utf8(pc.utf8_lower(pa.array(texts, pa.large_string(), from_pandas=True)))
     for first, last in runs(at):
-        part, base = data[at[first]:at[last]], at[first]
-        letter = (part >= 0x80) | ((part >= 97) & (part <= 122))
-        begins = letter.copy()
-        begins[1:] &= ~letter[:-1]
-        edge = at[first:last][at[first:last] < at[first + 1:last + 1]] - base
-        begins[edge] = letter[edge]
+        part = data[at[first]:at[last]]
+        chars = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)
+        edges = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])[at[first:last + 1] - at[first]]
+        kind = np.append(_kinds()[np.minimum(chars, 0x323AF)], np.uint8(0))
+        opens = np.zeros(len(kind), bool)  # a text's first character
+        opens[edges] = True
+        begins = (kind > 0) & (opens | (kind == 2))
+        begins[1:] |= (kind[1:] > 0) & (kind[:-1] != kind[1:])
         starts = np.flatnonzero(begins)
-        keys, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
-        for k in range(STEM_BYTES):
-            place = np.minimum(starts + k, max(len(part) - 1, 0))
-            inside &= (starts + k < len(part)) & letter[place] & ((k == 0) | ~begins[place])
-            keys |= np.where(inside, part[place], 0).astype(np.uint64) << np.uint64(8 * k)
-        where = np.searchsorted(starts, at[first:last + 1] - base)
+        keys, inside, dense = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool), kind[starts] == 2
+        for k in range(STEM):
+            place = np.minimum(starts + k, len(kind) - 1)
+            if k:
+                inside &= (kind[place] > 0) & np.where(dense & (k == 1), (kind[place] == 2) & ~opens[place], ~begins[place])
+            keys = np.where(inside, keys * np.uint64(0x100000001B3) + chars[np.minimum(place, len(chars) - 1)] + np.uint64(1), keys) if len(starts) else keys
+        where = np.searchsorted(starts, edges)
         yield from (keys[a:b] for a, b in zip(where[:-1], where[1:]))
 
 
 def maximal_stretches(places: np.ndarray, scores: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
     """All maximal scoring stretches (first, last, score), each word between ``places`` costing ``cost``.
 
-    A stretch is maximal if none that overlaps it scores more; time is linear.
+    A stretch is maximal if none that overlaps it scores more. Every open stretch knows
+    the last one before it with a lower start, so time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []
-    total = 0.0
-    before = -1
+    done: list[tuple[int, int, float, float, int]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
+    total, before = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= cost * (place - before - 1)
         first, low = place, total
         total += score
-        before = place
+        before, k = place, len(open_) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+            while k >= 0 and open_[k][2] >= low:
+                k = open_[k][4]
+            if k < 0:  # nothing that follows can join what lies before
+                done += open_
+                open_.clear()
+                break
+            if open_[k][3] >= total:
                 break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, place, low, total))
-    return [(first, last, high - low) for first, last, low, high in found]
+            first, _, low, _, lower = open_[k]
+            del open_[k:]
+            k = lower
+        open_.append((first, place, low, total, k))
+    return [(first, last, high - low) for first, last, low, high, _ in done + open_]
 
 
 @dataclass
@@ -108,20 +132,32 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(self.offset + self.slope * surprise, -30), 30)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LEARNT) -> DataFrame:
+    """text and toxic of about ``most`` documents with a label, or of all if there are fewer.
+
+    They are chosen by a hash of their id among ``labels`` (doc_id, toxic), so that only
+    that many ids are sent to the tasks that read ``docs``.
+    """
+    labels = labels.where("toxic is not null").select(F.col("doc_id").alias("_of"), "toxic")
+    chosen = labels.where(F.pmod(F.xxhash64("_of"), F.lit(max(labels.count(), 1))) < most)
+    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_of")).select("text", "toxic")
+
+
 def _learning_rows(labelled: DataFrame) -> DataFrame:
     """Labelled texts, copies of one text once, with ``fold`` 0 (a third) kept back for calibration."""
-    @F.pandas_udf("long")
-    def least(texts: pd.Series) -> pd.Series:
-        sets = shingle_sets(pa.array(texts, pa.large_string(), from_pandas=True), 5)
-        return pd.Series([int(s[:1].view(np.int64)[0]) if len(s) else 0 for s in sets], dtype="int64")
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [int(s[:1].view(np.int64)[0]) if len(s) else 0 for s in shingle_sets(batch.column("text"), 5)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], ["toxic", "text", "copy"])
 
-    rows = labelled.where("toxic is not null").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.withColumn("copy", least("text")).dropDuplicates(["copy", "toxic"]).withColumn("fold", F.pmod(F.xxhash64("copy"), F.lit(3)))
+    rows = labelled.where("toxic is not null").select(F.col("toxic").cast("int"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.mapInArrow(name, "toxic int, text string, copy long").dropDuplicates(["copy", "toxic"])
+    return rows.withColumn("fold", F.pmod(F.xxhash64("copy"), F.lit(3))).checkpoint()
 
 
 def _stem_scores(rows: DataFrame) -> pd.DataFrame:
-    """The STEMS stems that mark toxic documents most surely, with log-odds and share in clean ones, by stem."""
-    def count(batches):
+    """All stems that surely mark toxic documents, with log-odds and share in clean ones, by stem."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.unique(s) for s in stems(batch.column("text").to_pandas())]
             toxic = np.repeat(np.array(batch.column("toxic").to_pylist(), bool), [len(s) for s in sets])
@@ -135,8 +171,7 @@ def _stem_scores(rows: DataFrame) -> pd.DataFrame:
     odds = lambda c: F.log((F.col(c) + PRIOR) / F.greatest(F.lit((all_[c] or 0) + PRIOR * all_.n) - F.col(c) - PRIOR, F.lit(PRIOR)))
     z = F.col("score") / F.sqrt(1 / (F.col("bad") + PRIOR) + 1 / (F.col("good") + PRIOR))
     share = (F.col("good") + PRIOR) / F.lit((all_.good or 0) + PRIOR * all_.n + 1)
-    best = (counts.withColumn("score", odds("bad") - odds("good")).withColumn("z", z).where(F.col("z") >= LEAST_Z)
-            .orderBy(F.desc("z"), "stem").limit(STEMS).select("stem", "score", share.alias("share")).toPandas())
+    best = counts.withColumn("score", odds("bad") - odds("good")).where(z >= LEAST_Z).select("stem", "score", share.alias("share")).toPandas()
     return best.sort_values("stem", key=lambda s: pd.Series(s.to_numpy(np.int64).view(np.uint64), s.index))
 
 
@@ -165,7 +200,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """A model from all rows of ``labelled`` (text, toxic 0 or 1); rows without a label are left out.
 
-    The probability is calibrated on a third that its stems haven't seen; the final stems come from all.
+    Null texts count as empty. The probability is calibrated on a third that its stems haven't seen; the final stems come from all.
     Without any toxic row, every text gets the same low probability.
     """
     checkpoint_root(labelled.sparkSession)
@@ -192,7 +227,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """A struct of ``score`` (probability) and ``passages`` (first and last word, surprise) that chance doesn't explain."""
+    """A struct of ``score`` (probability) and ``passages`` (first and last word, surprise) that chance doesn't explain.
+
+    Null and empty texts have no passages, and the probability of a text without any.
+    """
     @F.pandas_udf("score double, passages array<struct<first:int,last:int,surprise:double>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         out = []
