@@ -10,45 +10,34 @@ from __future__ import annotations
 import base64
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.shingles import shingle_sets
 
-#: One hash in SCALE is kept. Three words let even half a short sentence match.
-SCALE, WIDTH = 8, 3
-#: A text with fewer shingles keeps them all: an eighth of them would say nothing.
-WHOLE_BELOW = 64
-
-
-def sketch(hashes: np.ndarray, scale: int = SCALE) -> np.ndarray:
-    """The hashes below 1/``scale`` of the range."""
-    return hashes[hashes <= np.uint64((2**64 - 1) // scale)]
+#: One hash in SCALE is kept, of every text alike. Three words let even half a short sentence match.
+SCALE, WIDTH = 4, 3
 
 
 def encode(hashes: np.ndarray) -> str:
-    """A fingerprint as text: its scale, a colon and the kept hashes in base 64."""
-    scale = 1 if len(hashes) < WHOLE_BELOW else SCALE
-    return f"{scale}:" + base64.b64encode(sketch(hashes, scale).astype("<u8").tobytes()).decode()
+    """A fingerprint as text: of each hash below 1/SCALE of the range, its 32 highest bits that vary, in base 64."""
+    kept = hashes[hashes < np.uint64(2**64 // SCALE)] >> np.uint64(32 - SCALE.bit_length() + 1)
+    return base64.b64encode(np.unique(kept).astype("<u4").tobytes()).decode()
 
 
-def decode(text: str) -> tuple[int, np.ndarray]:
-    scale, _, kept = text.partition(":")
-    return int(scale), np.frombuffer(base64.b64decode(kept), "<u8")
+def decode(text: str | None) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(text or ""), "<u4")
 
 
-def containment_of(a: str, b: str) -> float:
-    """Share of the smaller fingerprint found in the other, at the coarser of both scales.
+def containment_of(a: str | None, b: str | None) -> float:
+    """Share of the smaller fingerprint found in the other.
 
     1 for equal fingerprints, those of two empty texts included; 0 if only one has hashes.
     """
-    if a == b:
+    if (a or "") == (b or ""):
         return 1.0
-    (scale_a, x), (scale_b, y) = decode(a), decode(b)
-    if scale_a != scale_b:
-        x, y = sketch(x, max(scale_a, scale_b)), sketch(y, max(scale_a, scale_b))
+    x, y = decode(a), decode(b)
     if not len(x) or not len(y):
         return 0.0
     return len(np.intersect1d(x, y, assume_unique=True)) / min(len(x), len(y))
@@ -67,11 +56,21 @@ def fingerprint(text: Column) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """Estimated share (0 to 1) of the smaller text's shingles that the other has."""
 
-    @F.pandas_udf("double")
-    def of(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([containment_of(p, q) for p, q in zip(x, y)], dtype=float)
+    @F.arrow_udf("double")
+    def of(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([containment_of(p, q) for p, q in zip(x.to_pylist(), y.to_pylist())], pa.float64())
+
+    return of(a, b)
+
+
+def merge(a: Column, b: Column) -> Column:
+    """The fingerprint of two texts together, from theirs alone; a null one adds nothing."""
+
+    @F.arrow_udf("string")
+    def of(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([base64.b64encode(np.union1d(decode(p), decode(q)).astype("<u4").tobytes()).decode() for p, q in zip(x.to_pylist(), y.to_pylist())], pa.string())
 
-    return of(F.coalesce(a, F.lit("1:")), F.coalesce(b, F.lit("1:")))
+    return of(a, b)
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:

@@ -150,18 +150,19 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], see
     Adds ``keep_probability``. The sample has about ``share`` of all tokens. Combinations
     that are too scarce for their target are kept whole, and the log says how many
     tokens they lack. The draw depends on the seed, the id and the text alone. Nulls
-    are a value of their own; empty texts count one token.
+    are a value of their own; empty texts count one token. Other columns stay, but for an
+    earlier ``keep_probability``.
     """
+    checkpoint_root(docs.sparkSession)
     dims = ["source", "lang", "topic"]
-    docs = docs.withColumn("topic", topic(fit_topics(docs)))
     tokens = F.ceil((F.coalesce(F.length("text"), F.lit(0)) + 1) / 4)
-    cells = docs.groupBy(*dims).agg(F.sum(tokens).alias("tokens"))
-    checkpoint_root(docs.sparkSession)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**40)) / 2**40
+    row = F.struct(*[c for c in docs.columns if c != "keep_probability"])
+    rows = docs.select(row.alias("row"), "source", "lang", topic(fit_topics(docs)).alias("topic"), tokens.alias("tokens"), draw.alias("draw"))
+    cells = rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens"))
     cells = keep_probabilities(rake(cells.checkpoint(), targets), share)
     short, scarce = cells.agg(F.sum("short"), F.count_if(F.col("short") > 0)).first()
     logging.getLogger(__name__).info("%d scarce combinations lack %d tokens of their targets", scarce, short or 0)
     odds = cells.select(*(F.col(d).alias(f"_{d}") for d in dims), "keep_probability")
     same = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in dims]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**40)) / 2**40
-    return (docs.drop("keep_probability").join(odds, same[0] & same[1] & same[2]).where(draw < F.col("keep_probability"))
-            .drop("topic", *(f"_{d}" for d in dims)))
+    return rows.join(odds, same[0] & same[1] & same[2]).where(F.col("draw") < F.col("keep_probability")).select("row.*", "keep_probability")

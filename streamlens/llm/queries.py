@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ MIX_TARGETS = {"source": 0.8, "lang": 0.9, "topic": 0.95}
 MIX_SHARE = 0.5
 #: A document at or above this probability counts as toxic.
 TOXIC_FROM = 0.3
-#: Keys the surrogates; a deployment sets its own, or surrogates could be traced back.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "streamlens")
+#: Keys the surrogates. Without a key of one's own, each process draws a new one, and surrogates differ between runs.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def tokenizer_file(file: str) -> str:

@@ -8,6 +8,7 @@ never share one, anywhere in the corpus and without a table of what was seen.
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ GIVEN_NAMES = [
 _WORD = r"\p{Lu}[\p{L}'’-]+"
 _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 PATTERNS = {
-    "email": r"[\p{L}\p{N}_.%+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": rf"(?i:(?:[a-z0-9]+_)*(?:{'|'.join(LABELS)}))\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"',;]{{6,}}",
+    "email": r"[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}_-]++(?:\.[\p{L}\p{N}_-]++)++",
+    "secret": rf"(?i:{'|'.join(LABELS)})\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"',;]{{6,}}",
     "key": r"AKIA[0-9A-Z]{16}\b",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}\b",
@@ -35,16 +36,41 @@ PATTERNS = {
 }
 #: An entity begins where a word could; this is tested first, as it rules out most places.
 _START = r"(?<![\p{L}\p{N}_])"
-ENTITY = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
+#: A secret's label may also follow an underscore, as in db_password.
+ENTITY = (_START + "(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "secret") + ")|" + r"(?<![\p{L}\p{N}])" + PATTERNS["secret"])
 #: What may follow a surname in its word.
 _ENDING = "(?:['’]s?|-)$"
 
 DIGITS = "0123456789"
+#: Vowels stay vowels, so that a name can still be spoken. Every alphabet has an even number of letters.
+SPOKEN = ["aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "áàâéèêëíóòôúùäöü", "аеёиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+          "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψς", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧ"]
+#: First and last characters of scripts whose other letters are exchanged among those of their case.
+SCRIPTS = [(0xC0, 0x17F), (0x370, 0x3FF), (0x400, 0x45F), (0x531, 0x587), (0x5D0, 0x5EA), (0x620, 0x64A), (0x904, 0x939), (0xE01, 0xE30), (0x10D0, 0x10F0), (0x3041, 0x30FA), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3)]
+
+
+def _other_letters() -> list[str]:
+    """The letters of SCRIPTS that SPOKEN lacks, by script and case."""
+    known, found = set("".join(SPOKEN)), []
+    for first, last in SCRIPTS:
+        for case in ("Ll", "Lu", "Lo"):
+            own = [chr(c) for c in range(first, last + 1) if chr(c) not in known and unicodedata.category(chr(c)) == case]
+            found.append("".join(own[:len(own) // 2 * 2]))
+    return [letters for letters in found if letters]
+
+
 PLAIN = [DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 HEX = [DIGITS, "abcdef", "ABCDEF"]
-#: Vowels stay vowels, so that a name can still be spoken.
-SPOKEN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áàâéèêíóòôúùäöü",
-          "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+WIDE = [*PLAIN, *SPOKEN[4:], *_other_letters()]
+NAMES = [*SPOKEN, *(letters for letters in _other_letters() if len(letters) < 500)]
+#: An entity beyond this length is replaced by a digest.
+LONGEST = 200
+
+
+def _neighbour(text: Column, alphabets: list[str]) -> Column:
+    """``text`` with every letter exchanged for the one beside it, which done twice gives ``text`` again."""
+    small = [a for a in alphabets if len(a) < 500]
+    return F.translate(text, "".join(small), "".join(a[i ^ 1] for a in small for i in range(len(a))))
 
 
 def _let(value: Column, use) -> Column:
@@ -52,11 +78,13 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def permute(text: Column, key: str, alphabets: Column) -> Column:
+def permute(text: Column, key: str, alphabets: Column, whole: list[str] = WIDE) -> Column:
     """A keyed permutation that keeps length, alphabets and all other characters of ``text``.
 
     A Feistel network: each half's letters are moved within their alphabets by
-    amounts that a digest of the other half gives.
+    amounts that a digest of the other half gives. A text that it leaves as it is
+    trades places with its neighbour, so that no text stands for itself. ``whole`` has the
+    letters of all ``alphabets``.
     """
     def moved(half: Column, digest: Column) -> Column:
         def letter(i: Column) -> Column:
@@ -75,7 +103,14 @@ def permute(text: Column, key: str, alphabets: Column) -> Column:
         step = lambda s, i: _let(moved(s["a"], s["d"]), lambda new: F.struct(s["b"].alias("a"), new.alias("b"), digest(i, new).alias("d")))
         return _let(F.aggregate(F.array(*map(F.lit, range(1, 5))), start, step), lambda end: F.concat(end["a"], end["b"]))
 
-    return _let(text, permuted)
+    def moved_on(text: Column) -> Column:
+        def traded(new: Column) -> Column:
+            beside = lambda t: _let(permuted(t), lambda m: F.when((new == text) | (m == t), m).otherwise(new))
+            # Long texts practically never stay as they are.
+            return F.when((new != text) & (F.length(text) > 8), new).otherwise(_let(_neighbour(text, whole), beside))
+        return _let(permuted(text), traded)
+
+    return _let(text, moved_on)
 
 
 def _check_digit(digits: Column) -> Column:
@@ -126,7 +161,7 @@ def _name(name: Column, key: str) -> Column:
 
 def _surname(word: Column, key: str) -> Column:
     stem = F.regexp_replace(word, _ENDING, "")
-    return F.concat(permute(stem, key, F.array(*map(F.lit, SPOKEN))), F.regexp_extract(word, _ENDING, 0))
+    return F.concat(permute(stem, key, F.array(*map(F.lit, NAMES)), NAMES), F.regexp_extract(word, _ENDING, 0))
 
 
 def surnames(text: Column) -> Column:
@@ -149,14 +184,15 @@ def surrogate(entity: Column, key: str) -> Column:
     # What stays in front of and behind the part that is exchanged.
     front = (F.when(is_a("email") | is_a("ssn"), "").when(is_a("key"), "AKIA").when(is_a("phone"), F.regexp_extract(entity, r"^(\+1|\+\d\d?|1(?=[ .-])|)", 1))
              .otherwise(F.regexp_extract(entity, r"^(\w+\s*[=:]\s*[\"']?)", 1)))
-    back = F.when(is_a("email"), F.regexp_extract(entity, r"(\.[\w-]+)$", 1)).otherwise("")
+    back = F.when(is_a("email"), F.regexp_extract(entity, r"(\.[\p{L}\p{N}_-]+)$", 1)).otherwise("")
 
     def exchanged(ends: Column) -> Column:
         body = F.substr(entity, F.length(ends[0]) + 1, F.length(entity) - F.length(ends[0]) - F.length(ends[1]))
-        kinds = F.when(body.rlike("^[0-9a-fA-F]+$"), F.array(*map(F.lit, HEX))).otherwise(F.array(*map(F.lit, PLAIN)))
+        letters = lambda alphabets: F.array(*map(F.lit, alphabets))
+        kinds = F.when(body.rlike("^[0-9a-fA-F]+$"), letters(HEX)).when(body.rlike(r"[^\x00-\x7F]"), letters(WIDE)).otherwise(letters(PLAIN))
         return F.concat(ends[0], _let(kinds, lambda a: permute(body, key, a)), ends[1])
 
-    return (F.when(is_a("ip"), _address(entity, key)).when(is_a("card"), _card(entity, key)).when(is_a("name"), _name(entity, key))
+    return (F.when(F.length(entity) > LONGEST, F.sha2(F.concat(F.lit(f"{key}/"), entity), 256)).when(is_a("ip"), _address(entity, key)).when(is_a("card"), _card(entity, key)).when(is_a("name"), _name(entity, key))
             .otherwise(_let(F.array(front, back), exchanged)))
 
 
@@ -169,6 +205,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     """``docs`` with every entity in column ``text`` replaced; all else, nulls included, stays as it is.
 
     A surname found in a text is replaced wherever the text has it, also on its own.
+    Names without a title or a known given name aren't recognised.
     """
     whole = F.col(text)
 
