@@ -43,40 +43,43 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     Returns conv_id, window (ascending), formatted, ``targets`` (start and length
     in characters of each assistant text that counts in the loss) and ``new_from``
     (where the turns begin that no earlier window has). The first turn is kept as
-    the system turn if its role is ``system``. A turn is never cut: one that is
-    larger than the budget has a window of its own. Turns that share a number are
+    the system turn if its role is ``system``. A window takes new turns until the next
+    one would exceed the budget. A turn is never cut: one that is larger than the
+    budget is its window's only new turn. Turns that share a number are
     ordered by role and text; null texts and roles are empty; a null conv_id is a
     conversation like any other. Other columns are dropped.
+
+    A conversation is moved once and then lies in one row, as its digest needs.
     """
     t = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    t = t.withColumn("size", token_count(F.col("text")) + MARKS)
-    order = ["turn", "role", "text"]
-    w = Window.partitionBy("conv_id").orderBy(*order)
+    t = t.withColumn("size", (token_count(F.col("text")) + MARKS).cast("long"))
+    w = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     t = t.withColumns({"upto": F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, 0)), "place": F.row_number().over(w)})
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    system = t.where(is_system).select(F.col("conv_id").alias("of"), F.col("text").alias("system"), F.col("size").alias("kept"))
-    t = t.join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
-    # What remains of the budget is one bin of the prefix sums; a turn across a bin's end has a window of its own.
-    room = F.greatest(F.lit(budget - history) - F.coalesce("kept", F.lit(0)), F.lit(history)).cast("long")
-    before = F.col("upto") - F.col("size")
-    t = (t.withColumns({"room": room, "before": before})
-         .withColumn("bin", F.floor(F.col("before") / F.col("room")))
-         .withColumn("window", F.when(is_system, 0).otherwise(F.col("bin") + F.floor((F.col("upto") - 1) / F.col("room")))))
-    piece = F.struct("place", "role", "text")
-    heads = t.groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.min("room").alias("room"))
-    heads = heads.withColumn("near", F.explode(F.array_distinct(F.array(F.floor(F.col("start") / F.col("room")), F.floor(F.greatest(F.col("start") - history, F.lit(0)) / F.col("room"))))))
-    past = (t.alias("t").where(~is_system)
-            .join(heads.alias("h"), F.col("t.conv_id").eqNullSafe(F.col("h.conv_id")) & (F.col("t.bin") == F.col("h.near"))
-                  & (F.col("t.before") < F.col("h.start")) & (F.col("t.before") >= F.col("h.start") - history))
-            .select("h.conv_id", "h.window", F.lit(False).alias("new"), F.struct("t.place", "t.role", "t.text").alias("piece"), F.col("t.system").alias("system")))
-    own = t.select("conv_id", "window", F.lit(True).alias("new"), piece.alias("piece"), F.when(~is_system, F.col("system")).alias("system"))
-    windows = own.unionByName(past).groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.when(F.col("new"), F.col("piece")))).alias("fresh"),
-        F.array_sort(F.collect_list(F.when(~F.col("new"), F.col("piece")))).alias("past"),
-        F.min("system").alias("system"), F.min("piece.place").alias("first"))
+    chats = t.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", "role", "text", "size", "upto"))).alias("said"))
+    said, has_system = F.col("said"), F.col("said")[0]["role"] == "system"
+    kept = F.when(has_system, said[0]["size"]).otherwise(0)
+    chats = chats.withColumns({"room": F.greatest(F.lit(budget - history) - kept, F.lit(history)).cast("long"), "kept": kept.cast("long")})
+
+    def add(cuts: Column, turn: Column) -> Column:
+        """Opens a window at a turn that the last one has no room for; ``before`` are the tokens before the last one."""
+        full = (turn["upto"] - cuts["before"] > F.col("room")) & (turn["place"] > cuts["first"])
+        return F.when(full, F.struct((turn["upto"] - turn["size"]).alias("before"), turn["place"].alias("first"), F.concat(cuts["starts"], F.array(turn["place"])).alias("starts"))).otherwise(cuts)
+
+    first = F.struct(F.col("kept").alias("before"), F.when(has_system, 2).otherwise(1).alias("first"), F.array(F.lit(1)).alias("starts"))
+    chats = chats.withColumn("starts", F.aggregate("said", first, add)["starts"])
+    most = history // MARKS + 1  # turns that the history can hold
+
+    def window(start: Column, i: Column) -> Column:
+        fresh = F.slice("said", start, F.coalesce(F.get("starts", i + 1), F.size("said") + 1) - start)
+        earlier = F.slice("said", F.greatest(start - most, F.lit(1)), F.least(F.lit(most), start - 1))
+        before = F.get("said", start - 1)
+        recent = lambda p: (p["upto"] - p["size"] >= before["upto"] - before["size"] - history) & ~(has_system & (p["place"] == 1))
+        return F.struct(i.alias("window"), fresh.alias("fresh"), F.filter(earlier, recent).alias("past"))
+
+    windows = chats.select("conv_id", F.when(has_system, said[0]["text"]).alias("system"), F.inline(F.transform("starts", window)))
     written = lambda p: F.concat(F.lit(OPEN), _escape_role(p["role"]), F.lit("\n"), escape(p["text"]), F.lit(CLOSE))
     # The window that holds the system turn itself needs no second copy of it.
-    system = F.when(F.col("system").isNull() | (F.col("first") == 1), "").otherwise(F.concat(F.lit(f"{OPEN}system\n"), escape(F.col("system")), F.lit(CLOSE)))
+    system = F.when(F.col("system").isNull() | (F.col("window") == 0), "").otherwise(F.concat(F.lit(f"{OPEN}system\n"), escape(F.col("system")), F.lit(CLOSE)))
     windows = windows.withColumn("lead", F.concat(system, F.array_join(F.transform("past", written), "")))
     windows = windows.withColumn("parts", F.transform("fresh", lambda p: F.struct(written(p).alias("all"), (F.length(_escape_role(p["role"])) + len(OPEN) + 1).alias("skip"), F.length(escape(p["text"])).alias("n"), (p["role"] == "assistant").alias("target"))))
     start = F.struct(F.length("lead").alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from streamlens.session import checkpoint_root
 
 #: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
