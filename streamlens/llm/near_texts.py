@@ -27,6 +27,9 @@ SMALL, BRANCHES, DEPTH = 256, 3, 4
 #: Documents of a node, and shingles of a group, that one task may hold.
 NODE_LIMIT, GROUP_LIMIT = 20_000, 4_000_000
 
+#: Where each tree finds the tokens that it branches by in a sketch: level by level, and in an order of its own.
+BRANCH_AT = [np.random.default_rng(tree).permutation(np.arange(TREES, SKETCH))[:DEPTH * BRANCHES].tolist() for tree in range(TREES)]
+
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,15 +55,15 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, name long, heads array<long>, sketch binary")
 
 
-def _alike(sketches: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Sets of rows that hang together by similar sketches, with one row of each."""
+def _alike(sketches: np.ndarray, rows: np.ndarray, tree: int, depth: int = 0) -> Iterator[tuple[np.ndarray, int]]:
+    """Sets of rows of a tree's node that hang together by similar sketches, with one row of each."""
     if len(rows) > SMALL and depth < DEPTH:
         for k in range(BRANCHES):
-            tokens = sketches[rows, TREES + depth * BRANCHES + k]
+            tokens = sketches[rows, BRANCH_AT[tree][depth * BRANCHES + k]]
             order = np.argsort(tokens, kind="stable")
             for child in np.split(rows[order], np.flatnonzero(np.diff(tokens[order])) + 1):
                 if len(child) > 1:
-                    yield from _alike(sketches, child, depth + 1)
+                    yield from _alike(sketches, child, tree, depth + 1)
         return
     while len(rows) > 1:
         first, rows, reached = rows[0], rows[1:], []
@@ -77,27 +80,28 @@ def _alike(sketches: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple
 
 def _candidate_links(texts: DataFrame, node_limit: int) -> DataFrame:
     """Links (a, b) that join all texts which may be alike; ``texts`` has name, heads and sketch."""
-    nodes = texts.select("name", "sketch", F.explode("heads").alias("node"))
+    nodes = texts.select("name", "sketch", F.posexplode("heads").alias("tree", "node"))
     for depth in range(DEPTH + 1):
         large = nodes.groupBy("node").count().where(F.col("count") > node_limit).checkpoint()
         if large.isEmpty():
             break
         split = nodes.join(large, "node")
         if depth < DEPTH:  # branch by the next minwise tokens of the path
-            token = lambda k: F.substring("sketch", TREES + depth * BRANCHES + k + 1, 1)
+            place = lambda k: F.get(F.array(*(F.lit(at[depth * BRANCHES + k] + 1) for at in BRANCH_AT)), F.col("tree"))
+            token = lambda k: F.substr("sketch", place(k), F.lit(1))
             paths = F.array(*(F.xxhash64("node", F.lit(k), token(k)) for k in range(BRANCHES)))
         else:  # these are alike all through: deal them out anew in each tree, so that the trees join the parts
             paths = F.array(F.xxhash64("node", F.pmod(F.xxhash64("name", "node"), F.ceil(F.col("count") / node_limit))))
-        nodes = nodes.join(large, "node", "left_anti").unionByName(split.select("name", "sketch", F.explode(paths).alias("node")))
+        nodes = nodes.join(large, "node", "left_anti").unionByName(split.select("name", "sketch", "tree", F.explode(paths).alias("node")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "node"):
-            names = table["name"].to_numpy()
+            names, trees = table["name"].to_numpy(), table["tree"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
             a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, last in zip(bounds[:-1], bounds[1:]):
                 if last - first > 1:
-                    for reached, root in _alike(sketches, np.arange(first, last), 0):
+                    for reached, root in _alike(sketches, np.arange(first, last), trees[first]):
                         a.append(names[reached])
                         b.append(np.full(len(reached), names[root]))
             links = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)

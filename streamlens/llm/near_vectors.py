@@ -22,21 +22,21 @@ from streamlens.session import checkpoint_root
 
 #: Neighbours kept per vector, and as many outside its component; random projections to start from, and vectors compared at once there.
 NEIGHBOURS, PROJECTIONS, RUN = 8, 6, 256
-#: Queries of the recall audit, the recall asked for, and rounds after which all vectors are compared if it isn't reached.
-QUERIES, RECALL, ROUNDS = 256, 0.999, 6
+#: Queries of the recall audit, as many again where they have fewer links than ENOUGH, and most of them.
+QUERIES, ENOUGH, MOST_QUERIES = 256, 100, 16_384
+#: The recall asked for, and rounds after which all vectors are compared if it isn't reached.
+RECALL, ROUNDS = 0.999, 6
 #: Vectors of a component that one task compares at once.
 PART = 4096
 
 
-def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows have one.
+def unit_vectors(embeddings: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of ``size`` components in double precision, and which rows have one.
 
-    Null, empty and zero vectors and those with null or non-finite components have
-    none, nor have vectors of another length than most.
+    Null and zero vectors, those with null or non-finite components and those of
+    another length have none.
     """
-    rows = [None if e is None else np.array(e, float) for e in embeddings.to_pylist()]
-    sizes = [len(e) for e in rows if e is not None and len(e)]
-    size = max(set(sizes), key=sizes.count) if sizes else 1
+    rows = embeddings.to_pylist()
     out = np.array([e if e is not None and len(e) == size else np.zeros(size) for e in rows], float).reshape(-1, size)
     fine = np.isfinite(out).all(axis=1)
     out[~fine] = 0
@@ -148,7 +148,10 @@ def _links_between(vectors: DataFrame, least: float, part: int) -> DataFrame:
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float, queries: int = QUERIES) -> float:
-    """Share of the links of a sample of queries, by brute force over all vectors, that ``found`` components hold."""
+    """Share of the links of a sample of queries, by brute force over all vectors, that ``found`` components hold.
+
+    The sample grows eightfold until it has ENOUGH links, or MOST_QUERIES queries, or all vectors.
+    """
     rows = vectors.orderBy(F.xxhash64("name", F.lit(1))).limit(queries).select("name", "v").collect()
     if not rows:
         return 1.0
@@ -156,14 +159,17 @@ def recall(vectors: DataFrame, found: DataFrame, least: float, queries: int = QU
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column("name").to_numpy()
-            x, y = np.nonzero(_matrix(batch.column("v")) @ q.T >= least)
-            other = own[x] != names[y]
-            yield _batch("a b", own[x][other], names[y][other])
+            own, v = batch.column("name").to_numpy(), _matrix(batch.column("v"))
+            for at in range(0, len(q), 512):
+                x, y = np.nonzero(v @ q[at:at + 512].T >= least)
+                other = own[x] != names[at + y]
+                yield _batch("a b", own[x][other], names[at + y][other])
 
     true = vectors.select("name", "v").mapInArrow(ask, "a long, b long")
-    share = _with_roots(true, found).agg(F.avg(F.when(F.col("of_a") == F.col("of_b"), 1.0).otherwise(0.0))).first()[0]
-    return 1.0 if share is None else share  # null where the sample has no links
+    held, links = _with_roots(true, found).agg(F.count_if(F.col("of_a") == F.col("of_b")), F.count("*")).first()
+    if links < ENOUGH and queries < MOST_QUERIES and len(rows) == queries:
+        return recall(vectors, found, least, min(8 * queries, MOST_QUERIES))
+    return held / links if links else 1.0
 
 
 def _components(vectors: DataFrame, least: float, part: int) -> DataFrame:
@@ -245,14 +251,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, part: int = PART) -> D
 
     Returns one row per vector: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable) and kept (whether that is its own).
-    Vectors without a direction (see unit_vectors) are linked with nothing. Equal
+    Vectors without a direction or of another length than most (see unit_vectors) are linked with nothing. Equal
     vectors are linked with each other and looked at once.
     """
     checkpoint_root(vectors.sparkSession)
+    usual = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    size = usual.n if usual else 1
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, fine = unit_vectors(batch.column("embedding"))
+            unit, fine = unit_vectors(batch.column("embedding"), size)
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array([u.tobytes() if ok else None for u, ok in zip(unit, fine)], pa.binary())], ["vec_id", "v"])
 
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(scale, "vec_id long, v binary")
