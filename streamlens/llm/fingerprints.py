@@ -63,6 +63,18 @@ def containment(a: Column, b: Column) -> Column:
     return of(a, b)
 
 
+def likened_fingerprint(text: Column, other: Column) -> Column:
+    """A struct of the ``fingerprint`` of a text column and its containment with another fingerprint, ``near``."""
+
+    @F.arrow_udf("fingerprint string, near double")
+    def of(texts: pa.Array, others: pa.Array) -> pa.Array:
+        own = [encode(s) for s in shingle_sets(texts, WIDTH)]
+        near = [containment_of(p, q) for p, q in zip(own, others.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(near, pa.float64())], ["fingerprint", "near"])
+
+    return of(text, other)
+
+
 def merge(a: Column, b: Column) -> Column:
     """The fingerprint of two texts together, from theirs alone; a null one adds nothing."""
 
