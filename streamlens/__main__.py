@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from streamlens.jobs import clients, joins, logs, quotes, text, traffic
+from streamlens.jobs import clients, joins, logs, quotes, relations, text, traffic
 
-MODULES = (clients, logs, text, quotes, traffic, joins)
+MODULES = (clients, logs, text, quotes, traffic, joins, relations)
 
 
 def available_jobs() -> dict:

@@ -85,15 +85,20 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
                        (F.try_divide(F.col("close"), prev) - F.lit(1.0)).alias("daily_return"))
 
 
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per ticker and day: of its latest delivery (batch_no), the greatest text (raw)."""
+    fields = [c for c in quotes.columns if c not in ("ticker", "date")]
+    return (quotes.groupBy("ticker", "date")
+            .agg(F.max_by(F.struct(*fields), F.struct("batch_no", "raw")).alias("latest")).select("ticker", "date", "latest.*"))
+
+
 def weekly_bars(parsed: DataFrame) -> DataFrame:
     """Weekly open, high, low, close and volume per ticker, weeks beginning on Monday.
 
     ``parsed`` comes from :func:`parse_quotes`. A day delivered more than once counts
     once: its latest delivery, then the greatest text.
     """
-    bar = F.struct("open", "high", "low", "close", "volume")
-    days = (parsed.where(~F.col("malformed")).groupBy("ticker", "date")
-            .agg(F.max_by(bar, F.struct("batch_no", "raw")).alias("bar")).select("ticker", "date", "bar.*"))
+    days = latest_quotes(parsed.where(~F.col("malformed")))
     return (days.groupBy("ticker", F.trunc("date", "week").alias("week_start"))
             .agg(F.min_by("open", "date").alias("open"), F.max("high").alias("high"),
                  F.min("low").alias("low"), F.max_by("close", "date").alias("close"),

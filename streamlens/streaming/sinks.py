@@ -59,14 +59,14 @@ def snapshot_writer(root: str, transform: Callable[[DataFrame], DataFrame] | Non
         write_result(batch, batch_id)
         for old in written:
             if old != batch_id:
-                fs, folder = _file_system(batch.sparkSession, batch_folder(root, old))
+                fs, folder = file_system(batch.sparkSession, batch_folder(root, old))
                 fs.delete(folder, True)
         written[:] = [batch_id]
 
     return write
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
+def file_system(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path`` (local, HDFS, object store), and the path for it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -74,7 +74,7 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -89,7 +89,7 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
 
 def latest_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The last complete result under ``root``: the highest batch folder that was written to its end."""
-    fs, finished = _file_system(spark, f"{root.rstrip('/')}/{BATCH_ID}=*/_SUCCESS")
+    fs, finished = file_system(spark, f"{root.rstrip('/')}/{BATCH_ID}=*/_SUCCESS")
     ids = [int(f.getPath().getParent().getName().partition("=")[2]) for f in fs.globStatus(finished)]
     return spark.read.format(fmt).load(batch_folder(root, max(ids)))
 
