@@ -26,6 +26,8 @@ SKETCH, ALIKE = 64, 0.58
 SMALL, BRANCHES, DEPTH = 256, 3, 4
 #: Documents of a node, and shingles of a group, that one task may hold.
 NODE_LIMIT, GROUP_LIMIT = 20_000, 4_000_000
+#: Buckets in which shingles are counted to tell rare ones from common ones. Links don't depend on it.
+COUNTED = 1 << 20
 
 #: Where each tree finds the tokens that it branches by in a sketch: level by level, and in an order of its own.
 BRANCH_AT = [np.random.default_rng(tree).permutation(np.arange(TREES, SKETCH))[:DEPTH * BRANCHES].tolist() for tree in range(TREES)]
@@ -161,6 +163,53 @@ def _confirmed_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.select("part", "name", "text", "asked").repartition("part").sortWithinPartitions("part").mapInArrow(confirm, "a long, b long")
 
 
+def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How often the shingles of each bucket occur in ``texts``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTED, np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch.column("text"), width):
+                np.add.at(seen, (s % np.uint64(COUNTED)).astype(np.int64), 1)
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["bucket", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTED, np.int64)
+    out[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
+def _with_possible_partner(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``root`` and ``name`` of those ``texts`` (root, name, text, asks) that may be linked with an asking one, or ask and may be linked.
+
+    With every set in one order, rare shingles first, two sets can only share
+    ``percent`` of their union if one of the first shingles of the longer is among
+    the even fewer first ones of the shorter. So no link is lost, and pages that
+    share a template but no rare shingle drop out.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, shingles, shorter = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for row, (s, name) in enumerate(zip(shingle_sets(batch.column("text"), width), batch.column("name").to_pylist())):
+                if not len(s) or _digest(s) != name:
+                    continue
+                as_longer = len(s) + 1 + -percent * len(s) // 100
+                as_shorter = len(s) + 1 + -2 * percent * len(s) // (100 + percent)
+                order = np.lexsort((s, common.value[(s % np.uint64(COUNTED)).astype(np.int64)]))[:as_longer]
+                rows.append(np.full(len(order), row))
+                shingles.append(s[order])
+                shorter.append(np.arange(len(order)) < as_shorter)
+            own = batch.select(["root", "name", "asks"]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(shorter))],
+                                             ["root", "name", "asks", "shingle", "shorter"])
+
+    first = texts.select("root", "name", "asks", "text").mapInArrow(first_shingles, "root long, name long, asks boolean, shingle long, shorter boolean").checkpoint()
+    shared = first.groupBy("root", "shingle").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.bool_or("asks").alias("asked"), F.bool_or("shorter").alias("met"))
+    return first.join(shared.where("least < most AND asked AND met"), ["root", "shingle"], "left_semi").select("root", "name").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, node_limit: int = NODE_LIMIT, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Groups of documents (doc_id, text) whose shingle sets share ``percent`` of their union.
 
@@ -189,12 +238,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, node_lim
         # Every text outside its group's largest component so far asks all parts of the group; a task compares one block of them with one part.
         wide = groups.where("parts > 1").join(linked.select(F.col("node").alias("name"), F.col("root").alias("own")), "name", "left").withColumn("own", F.coalesce("own", "name"))
         main = wide.groupBy("root", "own").count().groupBy("root").agg(F.max_by("own", F.struct("count", "own")).alias("main"))
-        wide = wide.join(main, "root").withColumnRenamed("doc_id", "of").checkpoint()
-        asking = wide.where("own != main")
-        blocks = asking.groupBy("root").agg(F.ceil(F.sum("n_shingles") / group_limit).alias("blocks"))
+        wide = wide.join(main, "root").select("root", "name", F.col("doc_id").alias("of"), "n_shingles", (F.col("own") != F.col("main")).alias("asks")).checkpoint()
+        wide = wide.join(_with_possible_partner(with_text(wide), width, percent), ["root", "name"], "left_semi")
+        tasks = lambda shingles: F.ceil(F.sum(shingles) / group_limit)
+        sizes = wide.groupBy("root").agg(tasks("n_shingles").alias("parts"), tasks(F.when(F.col("asks"), F.col("n_shingles"))).alias("blocks"))
+        wide = wide.join(sizes, "root").checkpoint()
         every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-        asking = asking.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("name", F.lit(2)), F.col("blocks"))).withColumn("at", every("parts"))
-        asked = wide.join(blocks, "root").withColumn("block", every("blocks"))
+        asking = wide.where("asks").withColumn("block", F.pmod(F.xxhash64("name", F.lit(2)), F.col("blocks"))).withColumn("at", every("parts"))
+        asked = wide.withColumn("at", F.pmod(F.xxhash64("name"), F.col("parts"))).withColumn("block", every("blocks"))
         rows = with_text(asking.withColumn("asked", F.lit(True)).unionByName(asked.withColumn("asked", F.lit(False))))
         part = F.xxhash64("root", "at", "block").alias("part")
         linked = components(links.unionByName(_confirmed_links(rows.select(part, "name", "text", "asked"), width, percent)))
