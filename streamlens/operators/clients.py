@@ -49,29 +49,44 @@ def service_slow_spells(log: DataFrame, catalog: DataFrame, slow_ms: int = 1000)
                           F.col("n").alias("slow_requests"), "requests", "clients")
 
 
-def page_paths(log: DataFrame, gap_s: int = 1800) -> DataFrame:
+def page_paths(log: DataFrame, gap_s: int = 1800, block_s: int = 86_400) -> DataFrame:
     """How often clients viewed three pages in a row within a session, ranked by frequency.
 
     A page is the endpoint without its query and one final slash. Requests in a row for
     the same page are one view; a pause of ``gap_s`` seconds ends a session.
+
+    Each client's requests are ordered in blocks of ``block_s`` seconds, so a busy client
+    is spread over tasks and requests are shuffled once. A path that ends at a block's
+    third view or later lies inside the block. For the others, only the first two and the
+    last two views of each block are put in order per client.
     """
     page = F.regexp_replace(F.substring_index("endpoint", "?", 1), r"/\z", "")
     seen = (timed_requests(log).where(F.col("ip").isNotNull() & F.col("endpoint").isNotNull())
-            .select("ip", F.unix_seconds("time").alias("at"), page.alias("page")).distinct())
-    hour = F.floor(F.col("at") / timelines.BLOCK_S)
-
-    def previous(rows: DataFrame, *columns: str) -> DataFrame:
-        return timelines.with_previous(rows, ["ip"], ["at", "page"], F.struct(*columns), "previous", hour)
-
-    requests = previous(seen, "at", "page")
-    opens = F.coalesce(F.col("at") - F.col("previous.at") >= gap_s, F.lit(True))
-    views = (requests.withColumn("opens", opens).where(F.col("opens") | (F.col("page") != F.col("previous.page"))))
-    second = previous(views, "page", "opens").withColumn("page_2", F.when(~F.col("opens"), F.col("previous.page")))
-    second = second.withColumn("more", F.col("page_2").isNotNull() & ~F.col("previous.opens"))
-    third = previous(second, "page_2").where("more")
+            .select("ip", F.unix_seconds("time").alias("at"), page.alias("page"))
+            .withColumn("block", F.floor(F.col("at") / block_s)))
     path = ["page_1", "page_2", "page_3"]
-    counted = (third.select("ip", F.col("previous.page_2").alias("page_1"), "page_2", F.col("page").alias("page_3"))
-               .groupBy(*path, "ip").agg(F.count(F.lit(1)).alias("n"))
+
+    def paths(views: DataFrame, order: Window) -> DataFrame:
+        """The path that ends at each view, if its session has two views before it."""
+        before = views.select("ip", "place", F.lag("page", 2).over(order).alias("page_1"), F.lag("page").over(order).alias("page_2"),
+                              F.col("page").alias("page_3"), (~F.col("opens") & ~F.lag("opens").over(order)).alias("goes_on"))
+        return before.where(F.col("goes_on") & F.col("page_1").isNotNull())
+
+    block = Window.partitionBy("ip", "block")
+    inside = block.orderBy("at", "page")
+    # A block's first request has no known predecessor yet: its "opens" stays null.
+    views = (seen.withColumns({"opens": F.col("at") - F.lag("at").over(inside) >= gap_s, "previous": F.lag("page").over(inside),
+                               "until": F.max("at").over(block)})
+             .where("opens IS NULL OR opens OR page != previous")
+             .withColumns({"place": F.row_number().over(inside), "second_next": F.lead("at", 2).over(inside)}))
+
+    client = Window.partitionBy("ip").orderBy("at", "page", "place")
+    edges = (views.where("place <= 2 OR second_next IS NULL").select("ip", "at", "page", "opens", "until", "place")
+             .withColumns({"opens": F.coalesce("opens", F.col("at") - F.lag("until").over(client) >= gap_s, F.lit(True)),
+                           "previous": F.lag("page").over(client)})
+             .where("place > 1 OR opens OR page != previous"))
+    found = paths(views, inside).where("place > 2").unionByName(paths(edges, client).where("place <= 2"))
+    counted = (found.groupBy(*path, "ip").agg(F.count(F.lit(1)).alias("n"))
                .groupBy(*path).agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("clients")))
     # Ranks are found among the distinct frequencies, of which there are few.
     more = Window.orderBy(F.desc("occurrences")).rowsBetween(Window.unboundedPreceding, -1)

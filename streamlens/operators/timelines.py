@@ -1,4 +1,4 @@
-"""Joins by time: what came last before a row, the row before it, and the span that a row falls into.
+"""Joins by time: what came last before a row, and the span that a row falls into.
 
 Such questions need rows in order, and a busy key may hold a large part of all of
 them. Each key's time is therefore cut into blocks that are ordered in parallel;
@@ -7,7 +7,7 @@ only one row per block is carried on to the next ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Seconds of a key's rows that one window orders.
@@ -42,21 +42,6 @@ def latest_before(rows: DataFrame, facts: DataFrame, keys: list[str], time: str
             .select("_row.*", F.coalesce("_inside", "_carried").alias("latest")))
 
 
-def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: Column, into: str,
-                  block: Column) -> DataFrame:
-    """``rows`` with ``value`` of the row before, by ``order``, among those of equal ``keys``.
-
-    ``block`` is a number that never falls along ``order``. ``value`` must not be null.
-    """
-    blocked = rows.withColumns({"_block": block, "_value": value})
-    own = Window.partitionBy(*keys, "_block").orderBy(*order)
-    ends = blocked.groupBy(*keys, "_block").agg(F.max_by("_value", F.struct(*order)).alias("_end"))
-    before = F.coalesce("_inside", "_carried")
-    return (blocked.withColumn("_inside", F.lag("_value").over(own))
-            .join(_carried(ends, keys), [*keys, "_block"])
-            .select(*[c for c in rows.columns if c != into], before.alias(into)))
-
-
 def merge_spans(spans: DataFrame, keys: list[str], block: int) -> DataFrame:
     """Spans (``start``, ``end``, ``n``) of equal ``keys`` that overlap or touch, made one; ``n`` adds up.
 

@@ -4,6 +4,7 @@ import bisect
 import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,26 @@ def test_spans_merge_across_blocks_and_hold_their_rows(spark):
     assert sorted((r.k, r.x, r.start) for r in held.collect()) == sorted((k, x, r.start) for k, x in rows for r in merged if r.k == k and r.start <= x < r.end)
 
 
+def test_page_paths_cross_blocks_and_shuffle_requests_once(spark):
+    rng = random.Random(6)
+    seen = sorted({(rng.choice("ab"), rng.randrange(60_000), rng.choice("xyz")) for _ in range(150)})
+    log = spark.createDataFrame([(ip, f"2026-03-02 {s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}", p) for ip, s, p in seen * 2], "ip string, timestamp string, endpoint string")
+    want, views, last = Counter(), [], None
+    for ip, s, p in seen:
+        if last is None or last[0] != ip or s - last[1] >= 1800:
+            views = []
+        if views[-1:] != [p]:
+            views.append(p)
+            if len(views) > 2:
+                want[tuple(views[-3:])] += 1
+        last = ip, s
+    for block_s in (500, 5_000, 86_400):
+        assert {tuple(r)[:3]: r.occurrences for r in clients.page_paths(log, 1800, block_s).collect()} == want
+    # Requests meet no join: what a join would add is another copy of each in every shuffle.
+    plan = clients.page_paths(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 @pytest.fixture(scope="module")
 def sf(data_root):
     return os.path.join(data_root, "sf0.01")
