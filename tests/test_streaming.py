@@ -75,6 +75,22 @@ def test_complete_mode_totals_equal_batch_result(spark, scratch):
     assert sorted(got) == [(8, 4), (9, 5)]
 
 
+def test_state_has_no_more_partitions_than_cores_and_is_computed_once_per_batch(spark, scratch):
+    path = _traffic_dir(spark, scratch)
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        q = sj.window_totals_stream(_records(spark, path), os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                    "1 hour", output_mode="complete", sort_by_start=True, trigger=AVAILABLE_NOW)
+        await_completion(q, 300)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    state = q.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    # Each further read of a batch's result would update the state's rows again.
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (2, 1)
+
+
 def test_restart_neither_loses_nor_repeats_rows(spark, scratch):
     rows = [(i, f"v{i}", i % 6) for i in range(60)]
     path = arrivals(spark, rows, "id long, v string, batch_no int", os.path.join(scratch, "in"),
