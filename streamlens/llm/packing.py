@@ -27,14 +27,16 @@ from streamlens.session import checkpoint_root
 #: Words whose ids a task remembers; the memory is emptied when full.
 REMEMBERED = 300_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: ASCII marks without the apostrophe, which may begin an ending like 's.
+_MARKS = r"!-&(-/:-@\[-`{-~"
 
 
 class WordIds(dict):
     """Token ids of texts, word by word, as little-endian unsigned 32-bit bytes.
 
     For tokenizer files whose splitting never joins what a space or newline parts.
-    Words of Latin letters, with a point or comma at most, go straight to the merge
-    model if the file splits at letters and lowers case; all others are encoded whole.
+    Words of Latin letters, with marks like ``.`` or ``!!`` at most behind them, go straight
+    to the merge model if the file splits at letters and lowers case; all others are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -44,22 +46,24 @@ class WordIds(dict):
         self.direct = "Lowercase" in json.dumps(plan["normalizer"]) and "[\\\\p{L}]+" in json.dumps(plan["pre_tokenizer"])
         letters = [chr(c) for c in range(0xC0, 0x100)]
         self.table = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}) if self.direct else {}
-        self.plain = re.compile(f"([{_LETTERS}]+)([.,]?)").fullmatch
+        self.plain = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)").fullmatch
+        self.merged = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         """The ids of a word not met before, which are then remembered."""
         if not word:
             return b""
-        match = self.plain(word) if self.direct else None
-        if match is None:
+        if self.direct and word.isascii() and word.isalpha():
+            ids = [t.id for t in self.merged(word.lower())]
+        elif not self.direct or (match := self.plain(word)) is None:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         elif match[2]:
-            self[word] = self[match[1]] + self[match[2]]
-            return self[word]
+            self[word] = found = self[match[1]] + self[match[2]]
+            return found
         else:
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.table))]
-        self[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return self[word]
+            ids = [t.id for t in self.merged(word.lower().translate(self.table))]
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def of_text(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
