@@ -33,7 +33,8 @@ def test_retries_match_across_files_within_a_minute(spark, scratch):
         ("a", "09:01:00", None, 1), ("a", "09:01:31", "200", 1), ("b", "09:00:40", "200", 1), (None, "09:00:41", "200", 1),
         ("b", "09:30:00", "500", 2), ("a", "09:00:45", "200", 3), ("a", "09:00:46", "200", 4)])
     out, ck = paths(scratch)
-    await_completion(sc.error_retries_stream(log(), log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    query = await_completion(sc.error_retries_stream(log(), log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    assert query.lastProgress["stateOperators"][0]["numStateStoreInstances"] == 2  # one for both sides
     got = clock(spark.read.parquet(out).select("ip", "failed_at", "retried_at").collect())
     # The rows of the last two files lie behind the watermark.
     assert got == [("a", "09:00:00", "09:00:30"), ("a", "09:00:00", "09:01:00"), ("a", "09:00:30", "09:01:00")]
