@@ -353,3 +353,10 @@ def test_ingest_lands_complete_records_and_keeps_all_others(spark, scratch):
     rows = spark.read.schema(sj.LANDED_TRAFFIC).parquet(landed).collect()
     assert [(r.id, r["count"], str(r.event_date)) for r in rows] == [("1", 2, "2026-03-02")] * 2
     assert sorted(r.value for r in spark.read.schema(sj.SET_ASIDE).parquet(aside).collect()) == sorted(lines[2:])
+
+
+def test_state_of_few_groups_has_few_partitions(spark, scratch):
+    q = sj.kept_records_stream(_records(spark, _traffic_dir(spark, scratch)), os.path.join(scratch, "out"),
+                               os.path.join(scratch, "ck"), trigger=AVAILABLE_NOW)
+    await_completion(q, 300)
+    assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
