@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamlens.operators import traffic as tr
+from streamlens.plans import physical_plan
 
 # Made-up traffic records for the test: bad JSON, wrong types, bad times, boundaries, ties.
 FEED = [
@@ -83,3 +84,10 @@ def test_domain_growth_cleans_names_and_compares_calendar_days(spark):
     assert sorted((r.domain, r.date.day, *r[2:]) for r in got) == [
         ("x.example", 2, 4, 1.0, 0, 4), ("x.example", 3, 3, 0.75, 4, -1), ("x.example", 5, 5, 1.0, 0, 5),
         ("y.example", 3, 1, 0.25, 0, 1), ("z.example", 7, 0, None, 0, 0)]
+
+
+def test_totals_read_each_time_once(spark):
+    feed = spark.createDataFrame([('{"id": "a", "domain": "d.example", "count": 1, "time": "2026-03-02 00:00:00"}', 0)],
+                                 "value string, batch_no int")
+    plan = physical_plan(tr.window_totals(tr.valid_records(tr.parse_traffic(feed)), "1 hour"), "simple")
+    assert plan.count("gettimestamp(") == 1
