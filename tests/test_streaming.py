@@ -360,3 +360,13 @@ def test_state_of_few_groups_has_few_partitions(spark, scratch):
                                os.path.join(scratch, "ck"), trigger=AVAILABLE_NOW)
     await_completion(q, 300)
     assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+
+
+def test_local_checkpoints_hold_one_checksum_per_file(spark, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    records = _records(spark, _traffic_dir(spark, scratch))
+    await_completion(sj.window_totals_stream(records, out, ck, "1 hour", trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    names = [n for _, _, files in os.walk(os.path.join(ck, "state")) for n in files]
+    # Hadoop's checksums are hidden files.
+    assert any(n.endswith(".changelog") for n in names)
+    assert not [n for n in names if n.endswith(".crc") and not n.startswith(".")]
