@@ -59,3 +59,22 @@ def test_open_sessions_come_from_the_checkpoint(spark, scratch):
     await_completion(sj.client_sessions_stream(log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
     assert clock(sc.open_sessions(spark, ck).collect()) == [("b", "09:50:00", "10:35:00", 3)]
     assert clock(spark.read.parquet(out).select("ip", "start").collect()) == [("a", "09:00:00")]
+
+
+def test_closed_sessions_of_odd_rows(spark, scratch):
+    log = requests(spark, scratch, [
+        *[("a", "09:00:00", "200", 0)] * 2, ("a", "09:30:00", None, 0), ("", "09:01:00", "200", 0),
+        (None, "09:00:00", "200", 0), ("a", "25:00:00", "200", 0), ("a", None, "200", 0), ("b", "12:00:00", "200", 1)])
+    out, ck = paths(scratch)
+    await_completion(sj.client_sessions_stream(log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    closed = spark.read.parquet(out)
+    assert closed.dtypes == [("ip", "string"), ("start", "timestamp"), ("end", "timestamp"), ("requests", "bigint"), ("active_seconds", "bigint")]
+    assert clock(closed.collect()) == [("", "09:01:00", "09:31:00", 1, 0), ("a", "09:00:00", "10:00:00", 3, 1800)]
+
+
+def test_session_state_is_not_counted(spark, scratch):
+    log = requests(spark, scratch, [("a", "09:00:00", "200", 0), ("b", "09:05:00", "200", 0)])
+    out, ck = paths(scratch)
+    query = await_completion(sj.client_sessions_stream(log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    assert sc.open_sessions(spark, ck).count() == 2
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 0
