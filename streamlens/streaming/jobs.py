Open sessions (stream_open_sessions): shuffle and store session bounds only once

Symptom: The session stream shuffles several times as many bytes as the log takes on disk.
Evidence: Each shuffled row and each stored session carried its first and last request time twice, as the bounds of the session and as a minimum and a maximum.
Fix: The active seconds are computed from the session's bounds, so the minimum and maximum are no longer shuffled and stored. The gap must have a fixed length, so no months. A stream can't resume from a checkpoint written before this change, as its state has other columns; start it with a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2936 -> 3403 s, shuffle 3.62 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.06 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 17281 -> 13468 s, shuffle 21.64 -> 19.32 GB, spill 7.69 -> 7.81 GB, read 6.80 -> 6.36 GB, longest task 48 -> 69 s, peak JVM execution memory of a task 906 -> 1208 MB; with hot keys, at 1 GB of input CPU 3316 -> 2889 s, shuffle 3.41 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.06 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -283,15 +283,16 @@ def client_sessions_stream(log: DataFrame, out: str, checkpoint: str, gap: str =
     """Append each client's session once, when the watermark passes its end.
 
     A session goes on while requests of one IP are at most ``gap`` apart, and ends
-    that long after its last one. Its state is dropped when it is emitted.
+    that long after its last one. Its state is dropped when it is emitted. ``gap`` has
+    a fixed length (no months), so a session's bounds tell its first and last request.
     """
     timed = (rl.timed_requests(log).where(F.col("ip").isNotNull()).select("ip", "time")
              .withWatermark("time", delay))
-    last, first = F.unix_seconds(F.max("time")), F.unix_seconds(F.min("time"))
+    first, last = F.col("w.start"), F.col("w.end") - F.lit(gap).cast("interval")
     sessions = (timed.groupBy(F.session_window("time", gap).alias("w"), "ip")
-                .agg(F.count(F.lit(1)).alias("requests"), (last - first).alias("active_seconds"))
-                .select("ip", F.col("w.start").alias("start"), F.col("w.end").alias("end"),
-                        "requests", "active_seconds"))
+                .agg(F.count(F.lit(1)).alias("requests"))
+                .select("ip", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "requests",
+                        (F.unix_seconds(last) - F.unix_seconds(first)).alias("active_seconds")))
     return start_stream(sessions, checkpoint=checkpoint, output_mode="append", sink="parquet",
                         path=out, trigger=trigger, state_partitions=state_partitions,
                         conf={**UNCOUNTED_STATE, LATE_BY_CURRENT_WATERMARK: "false"})

@@ -78,3 +78,11 @@ def test_session_state_is_not_counted(spark, scratch):
     query = await_completion(sj.client_sessions_stream(log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
     assert sc.open_sessions(spark, ck).count() == 2
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 0
+
+
+def test_session_state_holds_bounds_and_count_only(spark, scratch):
+    log = requests(spark, scratch, [("a", "09:00:00", "200", 0), ("a", "09:05:00", "200", 0)])
+    out, ck = paths(scratch)
+    await_completion(sj.client_sessions_stream(log(), out, ck, trigger=AVAILABLE_NOW, state_partitions=2), 300)
+    state = spark.read.format("statestore").load(ck)
+    assert set(state.select("value.*").columns) == {"ip", "session_window", "count"}
